@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwise.functions.vectors import squared_distance, year_gap
+from linkwise.session import materialize
 from linkwise.operators.joins import hot_keys, prefixed, split_join
 from linkwise.operators.vectors import paper_vectors
 from linkwise.operators.vocabulary import (FIELDS, fit_vocabularies, select_vocabulary, term_statistics,
@@ -138,8 +139,8 @@ def pair_features_per_side(pairs: DataFrame, papers: DataFrame, min_df: int = 10
     unless ``vocab`` (from :func:`per_side_vocabularies`) is given.
     """
     hot = pair_hot_keys(pairs, src, dst)
-    rows = known_pairs(pairs, papers, src, dst, hot=hot)
+    rows = materialize(known_pairs(pairs, papers, src, dst, hot=hot))
     vocab = vocab if vocab is not None else per_side_vocabularies(rows, papers, min_df, vocab_size, src, dst)
-    src_vectors = paper_vectors(papers, vocab.where(F.col("side") == "source").drop("side"))
-    dst_vectors = paper_vectors(papers, vocab.where(F.col("side") == "target").drop("side"))
+    src_vectors = materialize(paper_vectors(papers, vocab.where(F.col("side") == "source").drop("side")))
+    dst_vectors = materialize(paper_vectors(papers, vocab.where(F.col("side") == "target").drop("side")))
     return features_from_vectors(rows, src_vectors, dst_vectors, src, dst, hot=hot)

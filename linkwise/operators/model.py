@@ -77,12 +77,21 @@ class LinkModel:
         return spark.createDataFrame([row], schema)
 
 
-def training_rows(features: DataFrame, label_col: str = "label", feature_cols=FEATURES) -> DataFrame:
-    """Rows usable for training: all features non-null; null labels are an error."""
-    nulls = features.where(F.col(label_col).isNull()).limit(1).count()
+def training_rows(features: DataFrame, label_col: str = "label", feature_cols=FEATURES,
+                  null_labels: str = "drop") -> DataFrame:
+    """Rows usable for training: a non-null label and all features non-null.
+
+    Rows with a null label are rejected: left out with ``null_labels="drop"``
+    (logged), or an error with ``"error"``.
+    """
+    if null_labels not in ("drop", "error"):
+        raise ValueError("null_labels must be 'drop' or 'error'")
+    nulls = features.where(F.col(label_col).isNull()).count()
+    if nulls and null_labels == "error":
+        raise NullLabelError(f"{nulls} training pairs carry a null label")
     if nulls:
-        raise NullLabelError("training pairs carry null labels; drop or fix them before training")
-    cond = F.lit(True)
+        log.warning("left %d training pairs with a null label out of training", nulls)
+    cond = F.col(label_col).isNotNull()
     for c in feature_cols:
         cond = cond & F.col(c).isNotNull()
     return features.where(cond)
@@ -90,7 +99,8 @@ def training_rows(features: DataFrame, label_col: str = "label", feature_cols=FE
 
 def fit_link_model(features: DataFrame, label_col: str = "label", feature_cols=FEATURES,
                    max_iter: int = 100, reg_param: float = 0.3, elastic_net: float = 0.8,
-                   tol: float = 1e-6, save_path: str | None = None) -> tuple[LinkModel, int]:
+                   tol: float = 1e-6, save_path: str | None = None,
+                   null_labels: str = "drop") -> tuple[LinkModel, int]:
     """Fit the elastic-net logistic regression; returns the model and the training row count.
 
     The objective is mean log-loss plus ``reg_param * (elastic_net * |b|_1 +
@@ -103,7 +113,7 @@ def fit_link_model(features: DataFrame, label_col: str = "label", feature_cols=F
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 
-    rows = training_rows(features, label_col, feature_cols)
+    rows = training_rows(features, label_col, feature_cols, null_labels)
     data = rows.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in feature_cols])).alias("features"),
                        F.col(label_col).cast("double").alias("label"))
     lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net, tol=tol,

@@ -13,16 +13,18 @@ partial per-term sums.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkwise.functions.text import tokenize
-from linkwise.operators.topk import localize, top_k_per_group
+from linkwise.operators.topk import collect_bounded
 
 FIELDS = ("title", "abstract")
+SIDES = ("source", "target")
 
 VOCABULARY_SCHEMA = T.StructType([
     T.StructField("field", T.StringType()),
@@ -62,8 +64,12 @@ def term_statistics(docs: DataFrame, fields: Mapping[str, Column] | None = None,
     many pair rows counts once per row without copying its text per row.
     """
     fields = dict(fields or token_columns())
-    per_field = docs.select(*[w.alias(f"__w_{n}") for n, w in (weights or {}).items()],
-                            F.inline(_field_items(fields)))
+    # Tokens are computed once per field in a plain projection (where common
+    # subexpressions are shared), then expanded.
+    toks = docs.select(*[w.alias(f"__w_{n}") for n, w in (weights or {}).items()],
+                       *[tok.alias(f"__t_{name}") for name, tok in fields.items()])
+    per_field = toks.select(*[f"__w_{n}" for n in (weights or {})],
+                            F.inline(_field_items({name: F.col(f"__t_{name}") for name in fields})))
     items = per_field.select("*", F.inline("items")).drop("items")
     if not weights:
         return items.groupBy("field", "term").agg(
@@ -83,25 +89,57 @@ def term_statistics(docs: DataFrame, fields: Mapping[str, Column] | None = None,
 
 
 def select_vocabulary(stats: DataFrame, min_df: int = 10, vocab_size: int = 1000,
-                      group_cols=("field",)) -> DataFrame:
+                      group_cols=("field",), groups: Sequence[tuple] | None = None) -> DataFrame:
     """Keep terms with ``doc_freq >= min_df`` and the ``vocab_size`` most frequent per group.
 
-    Returns ``*group_cols, idx, term, term_count, doc_freq`` as a small local
-    DataFrame (at most ``vocab_size`` rows per group), ready to broadcast.
+    ``groups`` lists the values of ``group_cols`` to fit (all fields, or all
+    side and field combinations, by default). Each group's top ``vocab_size``
+    is a distributed top-k (every task keeps its own best ``vocab_size`` rows),
+    and all groups share one shuffle of the statistics. The result, at most
+    ``vocab_size`` rows per group, is indexed on the driver and returned as a
+    small local DataFrame ``*group_cols, idx, term, term_count, doc_freq``,
+    ready to broadcast.
     """
+    group_cols = tuple(group_cols)
+    if groups is None:
+        groups = [(f,) for f in FIELDS] if group_cols == ("field",) else [
+            (side, f) for side in SIDES for f in FIELDS]
+    # The kept statistics feed one top-k per group; they are held in executor
+    # storage while the (small) vocabulary is collected, then released.
+    kept = stats.where(F.col("doc_freq") >= min_df).persist(StorageLevel.MEMORY_AND_DISK)
     order = [F.col("term_count").desc(), F.col("term").asc()]
-    ranked = top_k_per_group(stats.where(F.col("doc_freq") >= min_df), list(group_cols), order, vocab_size)
-    vocab = ranked.select(*group_cols, (F.col("rank") - 1).cast("int").alias("idx"), "term",
-                          "term_count", "doc_freq")
-    # A handful of groups of at most vocab_size rows each.
-    return localize(vocab, max_rows=vocab_size * 8, what="vocabulary")
+    parts = []
+    for values in groups:
+        cond = F.lit(True)
+        for c, v in zip(group_cols, values):
+            cond = cond & (F.col(c) == v)
+        parts.append(kept.where(cond).orderBy(*order).limit(vocab_size)
+                     .select(*group_cols, "term", "term_count", "doc_freq"))
+    top = parts[0]
+    for p in parts[1:]:
+        top = top.unionByName(p)
+    try:
+        rows = collect_bounded(top, vocab_size * len(groups), "vocabulary")
+    finally:
+        kept.unpersist()
+    by_group: dict[tuple, list] = {}
+    for r in rows:
+        by_group.setdefault(tuple(r[c] for c in group_cols), []).append(r)
+    out = []
+    for key in sorted(by_group):
+        # Python orders strings by code point, as Spark orders them by UTF-8 bytes.
+        ranked = sorted(by_group[key], key=lambda r: (-r["term_count"], r["term"]))
+        out += [(*key, i, r["term"], r["term_count"], r["doc_freq"]) for i, r in enumerate(ranked)]
+    schema = ", ".join([f"{c} string" for c in group_cols] +
+                       ["idx int", "term string", "term_count bigint", "doc_freq bigint"])
+    return stats.sparkSession.createDataFrame(out, schema)
 
 
 def fit_vocabularies(papers: DataFrame, min_df: int = 10, vocab_size: int = 1000,
                      fields=FIELDS) -> DataFrame:
     """Shared vocabularies fitted on papers, each paper counting once."""
     stats = term_statistics(papers, token_columns(fields))
-    return select_vocabulary(stats, min_df, vocab_size)
+    return select_vocabulary(stats, min_df, vocab_size, groups=[(f,) for f in fields])
 
 
 def vocabulary_of(vocab: DataFrame, field: str) -> DataFrame:

@@ -11,6 +11,7 @@ from linkwise.operators.model import FEATURES
 from linkwise.operators.vectors import paper_vectors
 from linkwise.operators.vocabulary import fit_vocabularies
 from linkwise.plans.text import COUNT_VECTORS_SQL, MIN_DF, VOCAB_SIZE
+from linkwise.session import materialize
 from linkwise.sources.tables import read_table
 
 
@@ -87,8 +88,8 @@ def _inputs(spark: SparkSession, tables_dir: str, pairs: str) -> tuple[DataFrame
 
 
 def shared_vectors(papers: DataFrame) -> DataFrame:
-    """Per-paper count vectors over vocabularies fitted once on papers."""
-    return paper_vectors(papers, fit_vocabularies(papers, MIN_DF, VOCAB_SIZE))
+    """Per-paper count vectors over vocabularies fitted once on papers, written once and reused."""
+    return materialize(paper_vectors(papers, fit_vocabularies(papers, MIN_DF, VOCAB_SIZE)))
 
 
 def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,3 +60,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A path under the work folder that no earlier run has used."""
     return f"{work_dir(spark)}/linkwise/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for tables that several later joins read (paper vectors, feature
+    tables): they are computed once, the copy survives the loss of an
+    executor, and the lineage behind it is cut.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

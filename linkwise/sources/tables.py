@@ -58,9 +58,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer tasks than there are cores.
+
+    A table delivered as one small file with one row group is read by a single
+    task, which would then tokenize every paper alone. Large tables already scan
+    as many splits and are left untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of the network from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in SPREAD_TABLES else df
+
+
+# Tables whose rows carry heavy per-row work (tokenizing text, parsing lines).
+SPREAD_TABLES = ("papers", "node_lines", "pair_lines")
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
