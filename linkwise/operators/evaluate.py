@@ -141,13 +141,16 @@ def edge_flags(edges: DataFrame, citing: str = "citing_id", cited: str = "cited_
     return both.groupBy("a", "b").agg(F.max("d").alias("directed"))
 
 
-def label_pairs(pairs: DataFrame, edges: DataFrame, src: str = "source_id", dst: str = "target_id") -> DataFrame:
+def label_pairs(pairs: DataFrame, edges: DataFrame | None = None, src: str = "source_id",
+                dst: str = "target_id", flags: DataFrame | None = None) -> DataFrame:
     """Add ``label`` (the source cites the target) and ``label_undirected`` (a link either way).
 
     One join on the composite pair key against the deduplicated edges, so a
-    heavily cited paper does not concentrate rows in one task.
+    heavily cited paper does not concentrate rows in one task. Pass ready
+    ``flags`` (from :func:`edge_flags`) to label many pair tables against one
+    network.
     """
-    flags = edge_flags(edges)
+    flags = flags if flags is not None else edge_flags(edges)
     joined = pairs.join(flags, (F.col(src) == F.col("a")) & (F.col(dst) == F.col("b")), "left")
     return joined.select(
         *pairs.columns,

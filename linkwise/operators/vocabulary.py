@@ -40,7 +40,7 @@ def token_columns(fields=FIELDS) -> dict[str, Column]:
     return {f: tokenize(f) for f in fields}
 
 
-def _term_items(tokens: Column) -> Column:
+def term_items(tokens: Column) -> Column:
     """One struct per token occurrence (occ=1) and one per distinct token (doc=1)."""
     occ = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc")))
     doc = F.transform(F.array_distinct(tokens),
@@ -49,7 +49,7 @@ def _term_items(tokens: Column) -> Column:
 
 
 def _field_items(fields: Mapping[str, Column]) -> Column:
-    return F.array(*[F.struct(F.lit(name).alias("field"), _term_items(tok).alias("items"))
+    return F.array(*[F.struct(F.lit(name).alias("field"), term_items(tok).alias("items"))
                      for name, tok in fields.items()])
 
 

@@ -14,7 +14,8 @@ from linkwise.operators.evaluate import (accuracy, best_threshold, f1_curve, lab
                                          thinned_curve)
 from linkwise.operators.model import LinkModel
 from linkwise.operators.sketches import score_quantiles
-from linkwise.plans.features import candidate_pair_features, pair_features
+from linkwise.plans.features import (CANDIDATE_PAIR_FEATURES_SQL, PAIR_FEATURES_SQL, candidate_pair_features,
+                                     pair_features)
 from linkwise.sources.sinks import read_predictions, write_predictions as _write_predictions, \
     write_predictions_single_file
 from linkwise.session import new_output_path
@@ -23,10 +24,90 @@ from linkwise.sources.tables import read_table
 # Coefficients of the stored model: abstract distance, title distance, year gap; intercept.
 STORED_MODEL = LinkModel(intercept=0.7, coefficients=(-0.004, -0.08, -0.13))
 
-SCORE_SQL = ("1 / (1 + exp(-(-0.004 * abstract_dist + -0.08 * title_dist + -0.13 * year_diff + 0.7)))")
-PREDICTION_SQL = ("CASE WHEN (-0.004 * abstract_dist + -0.08 * title_dist + -0.13 * year_diff + 0.7) IS NULL "
-                  "THEN NULL WHEN (-0.004 * abstract_dist + -0.08 * title_dist + -0.13 * year_diff + 0.7) > 0 "
-                  "THEN 1.0 ELSE 0.0 END")
+# The stored model as SQL over the feature columns, for the reference queries below.
+LINEAR_SQL = "(-0.004 * abstract_dist + -0.08 * title_dist + -0.13 * year_diff + 0.7)"
+SCORE_SQL = f"1 / (1 + exp(-{LINEAR_SQL}))"
+PREDICTION_SQL = f"CASE WHEN {LINEAR_SQL} IS NULL THEN NULL WHEN {LINEAR_SQL} > 0 THEN 1.0 ELSE 0.0 END"
+
+SCORE_PAIRS_SQL = f"""
+SELECT source_id, target_id, label, {SCORE_SQL} AS score, {PREDICTION_SQL} AS prediction
+FROM ({PAIR_FEATURES_SQL}) f
+"""
+SCORE_CANDIDATES_SQL = f"""
+SELECT source_id, target_id, {SCORE_SQL} AS score, {PREDICTION_SQL} AS prediction
+FROM ({CANDIDATE_PAIR_FEATURES_SQL}) f
+"""
+LABEL_CANDIDATES_SQL = """
+SELECT t.source_id, t.target_id,
+       CASE WHEN EXISTS (SELECT 1 FROM citations c WHERE c.citing_id = t.source_id AND c.cited_id = t.target_id)
+            THEN 1.0 ELSE 0.0 END AS label,
+       CASE WHEN EXISTS (SELECT 1 FROM citations c WHERE (c.citing_id = t.source_id AND c.cited_id = t.target_id)
+                                                      OR (c.citing_id = t.target_id AND c.cited_id = t.source_id))
+            THEN 1.0 ELSE 0.0 END AS label_undirected
+FROM test_pairs t
+"""
+LABELLED_CANDIDATE_SCORES_SQL = f"""
+SELECT s.source_id, s.target_id, s.score, s.prediction,
+       CASE WHEN EXISTS (SELECT 1 FROM citations c WHERE c.citing_id = s.source_id AND c.cited_id = s.target_id)
+            THEN 1.0 ELSE 0.0 END AS label,
+       CASE WHEN EXISTS (SELECT 1 FROM citations c WHERE (c.citing_id = s.source_id AND c.cited_id = s.target_id)
+                                                      OR (c.citing_id = s.target_id AND c.cited_id = s.source_id))
+            THEN 1.0 ELSE 0.0 END AS label_undirected
+FROM ({SCORE_CANDIDATES_SQL}) s
+"""
+
+
+def curve_sql(rows_sql: str) -> str:
+    """Exact confusion counts and F1 at every distinct rounded score of ``rows_sql`` (score, label)."""
+    return f"""
+WITH r AS (SELECT round(score, 6) AS s, label FROM ({rows_sql}) x WHERE score IS NOT NULL AND label IS NOT NULL),
+c AS (SELECT s, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN label = 1 THEN 0 ELSE 1 END) AS neg
+      FROM r GROUP BY s),
+t AS (SELECT sum(pos) AS p, sum(neg) AS n FROM c),
+k AS (SELECT s, sum(pos) OVER (ORDER BY s DESC) AS tp, sum(neg) OVER (ORDER BY s DESC) AS fp FROM c)
+SELECT k.s AS threshold, k.tp::BIGINT AS tp, k.fp::BIGINT AS fp, (t.p - k.tp)::BIGINT AS fn,
+       (t.n - k.fp)::BIGINT AS tn,
+       CASE WHEN 2 * k.tp + k.fp + (t.p - k.tp) = 0 THEN 0.0
+            ELSE 2.0 * k.tp / (2 * k.tp + k.fp + (t.p - k.tp)) END AS f1
+FROM k, t
+"""
+
+
+F1_BY_THRESHOLD_SQL = curve_sql(SCORE_PAIRS_SQL)
+TEST_F1_BY_THRESHOLD_SQL = curve_sql(LABELLED_CANDIDATE_SCORES_SQL)
+BEST_F1_THRESHOLD_SQL = f"""
+SELECT threshold, f1, tp, fp, fn, tn FROM ({F1_BY_THRESHOLD_SQL}) c ORDER BY f1 DESC, threshold DESC LIMIT 1
+"""
+
+
+def roc_sql(rows_sql: str, split: str) -> str:
+    return f"""
+SELECT '{split}' AS split, coalesce(sum(pos), 0)::BIGINT AS n_pos, coalesce(sum(neg), 0)::BIGINT AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (coalesce(below, 0) + 0.5 * neg)) / (sum(pos)::DOUBLE * sum(neg)) END AS auc
+FROM (SELECT s, pos, neg, sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below
+      FROM (SELECT round(score, 6) AS s, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+                   sum(CASE WHEN label = 1 THEN 0 ELSE 1 END) AS neg
+            FROM ({rows_sql}) x WHERE score IS NOT NULL AND label IS NOT NULL GROUP BY 1) c) w
+"""
+
+
+ROC_AUC_SQL = f"{roc_sql(SCORE_PAIRS_SQL, 'train')} UNION ALL {roc_sql(LABELLED_CANDIDATE_SCORES_SQL, 'test')}"
+
+GROUND_TRUTH_ACCURACY_SQL = f"""
+SELECT count(*)::BIGINT AS n, coalesce(sum(CASE WHEN prediction = label THEN 1 ELSE 0 END), 0)::BIGINT AS correct,
+       CASE WHEN count(*) > 0 THEN sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) / count(*) END AS accuracy,
+       coalesce(sum(CASE WHEN prediction = label_undirected THEN 1 ELSE 0 END), 0)::BIGINT AS correct_undirected,
+       CASE WHEN count(*) > 0 THEN sum(CASE WHEN prediction = label_undirected THEN 1 ELSE 0 END) / count(*) END
+         AS accuracy_undirected
+FROM ({LABELLED_CANDIDATE_SCORES_SQL}) x WHERE prediction IS NOT NULL
+"""
+WRITE_PREDICTIONS_SQL = f"""
+SELECT source_id, target_id, prediction FROM ({SCORE_CANDIDATES_SQL}) x WHERE prediction IS NOT NULL
+"""
+WRITE_PREDICTIONS_REFERENCE_LAYOUT_SQL = f"""
+SELECT prediction FROM ({SCORE_CANDIDATES_SQL}) x WHERE prediction IS NOT NULL
+"""
 
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
