@@ -52,6 +52,12 @@ def same_rows(actual, expected, tol: float = 1e-9) -> None:
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
     keys = list(actual.columns)
+
+    def plain(v):
+        return str(list(v)) if hasattr(v, "__len__") and not isinstance(v, str) else v
+
+    actual = actual.apply(lambda col: col.map(plain) if col.dtype == object else col)
+    expected = expected.apply(lambda col: col.map(plain) if col.dtype == object else col)
     a = actual.sort_values(keys, na_position="first").reset_index(drop=True)
     b = expected.sort_values(keys, na_position="first").reset_index(drop=True)
     for c in keys:
