@@ -12,10 +12,12 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ def distinct_terms_estimate(papers: DataFrame, fields: Sequence[str] = ("title",
         "field", F.coalesce(F.col("distinct_terms"), F.lit(0.0)).alias("distinct_terms"))
 
 
+# The per-task summary code is shipped to Python workers by value, so workers
+# need only pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = "term string, count bigint, kind int"
 _COUNTER, _CUT, _TOTAL = 0, 1, 2
 
