@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 # rule does not depend on regex flags. No-break and other Unicode spaces are not in it.
 SEPARATOR_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
+# The separators other than the space itself: tab, newline, vertical tab, form feed,
+# carriage return.
+SEPARATORS_BUT_SPACE = "\t\n\x0b\x0c\r"
+
 # A word of a cleaned abstract: a maximal run of Unicode letters, digits and dashes.
 WORD_PATTERN = "[\\p{L}\\p{N}-]+"
 
@@ -27,16 +31,17 @@ def tokenize(text: Column | str) -> Column:
     run of k separators inside the text gives k-1 empty tokens and leading white
     space gives one leading empty token. The empty string gives ``[""]``; text made
     only of separators gives ``[]``; null gives ``[]``. Punctuation stays attached.
+
+    No regular expression is involved: the separators are first mapped to a plain
+    space, so trimming and splitting are simple character scans.
     """
     c = F.col(text) if isinstance(text, str) else text
-    lowered = F.lower(c)
-    stripped = F.regexp_replace(lowered, SEPARATOR_CLASS + "+\\z", "")
+    spaced = F.rtrim(F.translate(F.lower(c), SEPARATORS_BUT_SPACE, " " * len(SEPARATORS_BUT_SPACE)))
     empty = F.array().cast("array<string>")
     return (
         F.when(c.isNull(), empty)
-        .when(c == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), empty)
-        .otherwise(F.split(stripped, SEPARATOR_CLASS, -1))
+        .when((spaced == F.lit("")) & (c != F.lit("")), empty)
+        .otherwise(F.split(spaced, " ", -1))
     )
 
 

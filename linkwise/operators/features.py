@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linkwise.functions.vectors import squared_distance, year_gap
 from linkwise.session import materialize
-from linkwise.operators.joins import hot_keys, prefixed, split_join
+from linkwise.operators.joins import hot_keys_of, prefixed, split_join
 from linkwise.operators.vectors import paper_vectors
 from linkwise.operators.vocabulary import (FIELDS, fit_vocabularies, select_vocabulary, term_statistics,
                                            token_columns)
@@ -36,8 +36,9 @@ class UnknownEndpointError(ValueError):
 
 
 def pair_hot_keys(pairs: DataFrame, src: str = "source_id", dst: str = "target_id") -> tuple[list, list]:
-    """Hot source and target ids of a pair table, from its key columns alone."""
-    return hot_keys(pairs, src), hot_keys(pairs, dst)
+    """Hot source and target ids of a pair table, from its key columns alone (one job)."""
+    found = hot_keys_of(pairs, [src, dst])
+    return found[src], found[dst]
 
 
 def check_endpoints(pairs: DataFrame, paper_ids: DataFrame, on_missing: str,
@@ -139,8 +140,8 @@ def pair_features_per_side(pairs: DataFrame, papers: DataFrame, min_df: int = 10
     unless ``vocab`` (from :func:`per_side_vocabularies`) is given.
     """
     hot = pair_hot_keys(pairs, src, dst)
-    rows = materialize(known_pairs(pairs, papers, src, dst, hot=hot))
+    rows = materialize(known_pairs(pairs, papers, src, dst, hot=hot), "known-pairs")
     vocab = vocab if vocab is not None else per_side_vocabularies(rows, papers, min_df, vocab_size, src, dst)
-    src_vectors = materialize(paper_vectors(papers, vocab.where(F.col("side") == "source").drop("side")))
-    dst_vectors = materialize(paper_vectors(papers, vocab.where(F.col("side") == "target").drop("side")))
+    src_vectors = materialize(paper_vectors(papers, vocab.where(F.col("side") == "source").drop("side")), "vectors")
+    dst_vectors = materialize(paper_vectors(papers, vocab.where(F.col("side") == "target").drop("side")), "vectors")
     return features_from_vectors(rows, src_vectors, dst_vectors, src, dst, hot=hot)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkwise.operators.topk import collect_bounded
@@ -29,15 +29,33 @@ def hot_fraction(spark: SparkSession) -> float:
 
 def hot_keys(df: DataFrame, key: str, fraction: float | None = None, max_hot: int = DEFAULT_MAX_HOT) -> list:
     """Keys of ``df[key]`` that hold more than ``fraction`` of its rows (at most ``max_hot``)."""
+    return hot_keys_of(df, [key], fraction, max_hot)[key]
+
+
+def hot_keys_of(df: DataFrame, keys: Sequence[str], fraction: float | None = None,
+                max_hot: int = DEFAULT_MAX_HOT) -> dict[str, list]:
+    """Hot keys of several key columns of ``df`` in one aggregation job.
+
+    The key columns are stacked into ``(column, key)`` rows and counted with
+    map-side combining; only keys above the threshold (at most ``max_hot`` per
+    column, the heaviest first) reach the driver.
+    """
     fraction = hot_fraction(df.sparkSession) if fraction is None else fraction
-    keyed = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
-    total = keyed.count()
-    if total == 0:
-        return []
-    threshold = max(int(total * fraction), 1)
-    heavy = (keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold)
-             .orderBy(F.col("n").desc(), F.col("k")).limit(max_hot))
-    return [r["k"] for r in collect_bounded(heavy, max_hot, "hot key list")]
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(k).alias("c"), F.col(k).cast("long").alias("k"))
+                                           for k in keys]))).where(F.col("k").isNotNull())
+    counts = stacked.groupBy("c", "k").agg(F.count(F.lit(1)).alias("n"))
+    # One row per key column; the same shuffled counts feed both branches.
+    totals = counts.groupBy("c").agg(F.sum("n").alias("total"))
+    heavy = (counts.join(F.broadcast(totals), "c")
+             .where(F.col("n") > F.greatest(F.floor(F.col("total") * fraction), F.lit(1))))
+    # At most 1 / fraction keys per column pass the threshold, so this ranking is small.
+    rank = Window.partitionBy("c").orderBy(F.col("n").desc(), F.col("k"))
+    top = heavy.withColumn("r", F.row_number().over(rank)).where(F.col("r") <= max_hot)
+    rows = collect_bounded(top.select("c", "k"), max_hot * len(keys), "hot key list")
+    out: dict[str, list] = {k: [] for k in keys}
+    for r in rows:
+        out[r["c"]].append(r["k"])
+    return out
 
 
 def _not_hot(c: Column, keys: Sequence) -> Column:

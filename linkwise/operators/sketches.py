@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linkwise.functions.text import tokenize
 from linkwise.operators.topk import collect_bounded
+from linkwise.session import materialize
 
 
 def distinct_terms_estimate(papers: DataFrame, fields: Sequence[str] = ("title", "abstract"),
@@ -90,9 +91,9 @@ def frequent_terms(df: DataFrame, tokens_col: str, support: float = 0.001, error
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     k = math.ceil(1.0 / error)
-    # Per-task summaries are small (k + 2 rows per task); checkpointing them to
+    # Per-task summaries are small (k + 2 rows per task); writing them once to
     # the shared folder lets the merge steps reuse them without recounting.
-    parts = df.select(tokens_col).mapInArrow(_summaries(k, tokens_col), _SUMMARY_SCHEMA).checkpoint(eager=True)
+    parts = materialize(df.select(tokens_col).mapInArrow(_summaries(k, tokens_col), _SUMMARY_SCHEMA), "summaries")
     merged = (parts.where(F.col("kind") == _COUNTER).groupBy("term")
               .agg(F.sum("count").cast("bigint").alias("count")))
     sums = parts.where(F.col("kind") != _COUNTER).groupBy().agg(

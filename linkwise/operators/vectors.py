@@ -39,19 +39,24 @@ def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
     """One row per paper: ``id, *keep, <field>_vec`` with ``map<int, bigint>`` count vectors.
 
     Every paper is present; a paper without vocabulary terms in a field gets an
-    empty map. The in-vocabulary tokens are hash-partitioned by paper once, and
-    both aggregation levels and the final join with the paper attributes reuse
-    that partitioning, so building the vectors costs one shuffle of the tokens
-    plus one of the small attribute columns.
+    empty map. ``id_col`` must be unique and ``keep`` columns depend on it only.
+    Tokens are mapped to indices by a broadcast join inside the scan stage; only
+    in-vocabulary tokens, plus one marker row per paper and field (so papers
+    without any vocabulary term survive), cross the single shuffle by paper.
+    Both aggregation levels reuse that partitioning, so there is no join back
+    to the paper table.
     """
-    tokens = _tokens_by_field(papers, id_col, fields).select(id_col, "field", F.explode("tokens").alias("term"))
-    indexed = (tokens.join(F.broadcast(vocab.select("field", "term", "idx")), ["field", "term"])
+    cols = token_columns(fields)
+    per_field = F.array(*[F.struct(F.lit(f).alias("field"), cols[f].alias("tokens")) for f in fields])
+    marker = F.array(F.lit(None).cast("string"))
+    terms = (papers.select(id_col, *keep, F.inline(per_field))
+             .select(id_col, *keep, "field", F.explode(F.concat(marker, F.col("tokens"))).alias("term")))
+    indexed = (terms.join(F.broadcast(vocab.select("field", "term", "idx")), ["field", "term"], "left")
+               .where(F.col("idx").isNotNull() | F.col("term").isNull())
                .repartition(id_col))
-    counts = indexed.groupBy(id_col, "field", "idx").agg(F.count(F.lit(1)).alias("n"))
-    entries = {f: F.collect_list(F.when(F.col("field") == f, F.struct(F.col("idx"), F.col("n"))))
+    counts = indexed.groupBy(id_col, *keep, "field", "idx").agg(F.count(F.lit(1)).alias("n"))
+    entries = {f: F.collect_list(F.when((F.col("field") == f) & F.col("idx").isNotNull(),
+                                        F.struct(F.col("idx"), F.col("n"))))
                for f in fields}
-    maps = counts.groupBy(id_col).agg(*[F.map_from_entries(e).alias(f"{f}_vec") for f, e in entries.items()])
-    empty = F.create_map().cast("map<int,bigint>")
-    attrs = papers.select(id_col, *keep)
-    return (attrs.join(maps, id_col, "left")
-            .select(id_col, *keep, *[F.coalesce(F.col(f"{f}_vec"), empty).alias(f"{f}_vec") for f in fields]))
+    return counts.groupBy(id_col, *keep).agg(
+        *[F.map_from_entries(e).cast("map<int,bigint>").alias(f"{f}_vec") for f, e in entries.items()])

@@ -89,7 +89,7 @@ def _inputs(spark: SparkSession, tables_dir: str, pairs: str) -> tuple[DataFrame
 
 def shared_vectors(papers: DataFrame) -> DataFrame:
     """Per-paper count vectors over vocabularies fitted once on papers, written once and reused."""
-    return materialize(paper_vectors(papers, fit_vocabularies(papers, MIN_DF, VOCAB_SIZE)))
+    return materialize(paper_vectors(papers, fit_vocabularies(papers, MIN_DF, VOCAB_SIZE)), "vectors")
 
 
 def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,12 +62,14 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/linkwise/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "table"):
+    """Write ``df`` as Parquet under the shared work folder and continue from the written copy.
 
     Used for tables that several later joins read (paper vectors, feature
-    tables): they are computed once, the copy survives the loss of an
+    tables): they are computed once (a single job, unlike an RDD checkpoint of
+    an uncached plan, which computes it twice), the copy survives the loss of an
     executor, and the lineage behind it is cut.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_output_path(df.sparkSession, f"materialized-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
