@@ -10,32 +10,38 @@ from linkwise.operators.features import (known_pairs, pair_features as _pair_fea
 from linkwise.operators.model import FEATURES
 from linkwise.operators.vectors import paper_vectors
 from linkwise.operators.vocabulary import fit_vocabularies
-from linkwise.plans.text import COUNT_VECTORS_SQL, MIN_DF, VOCAB_SIZE
+from linkwise.plans.text import COUNT_VECTORS_SQL, MIN_DF, VOCAB_SIZE, tokens_sql
 from linkwise.session import materialize
 from linkwise.sources.tables import read_table
 
 
-def features_sql(pairs_sql: str, extra_cols: str = "") -> str:
-    """Shared-vocabulary features of the known pairs of ``pairs_sql``, repeats kept.
+def features_sql(pairs_sql: str, extra_cols: str = "", cv_src: str | None = None, cv_dst: str | None = None) -> str:
+    """Features of the known pairs of ``pairs_sql``, repeats kept.
 
-    Squared distance is ``|s|^2 + |t|^2 - 2 s.t`` over long-form count vectors.
-    ``extra_cols`` lists further pair columns to carry, with a leading comma.
+    ``cv_src`` and ``cv_dst`` give the long-form count vectors ``(paper_id,
+    field, idx, n)`` used for sources and targets (the shared vectors by
+    default). Squared distance is ``|s|^2 + |t|^2 - 2 s.t``, where ``s.t`` pairs
+    equal index numbers. ``extra_cols`` lists further pair columns to carry,
+    with a leading comma.
     """
+    cv_src = cv_src or COUNT_VECTORS_SQL
+    cv_dst = cv_dst or COUNT_VECTORS_SQL
     return f"""
-WITH cv AS ({COUNT_VECTORS_SQL}),
-norms AS (SELECT paper_id, field, sum(n * n) AS nn FROM cv GROUP BY paper_id, field),
+WITH cvs AS ({cv_src}), cvt AS ({cv_dst}),
+ns AS (SELECT paper_id, field, sum(n * n) AS nn FROM cvs GROUP BY paper_id, field),
+nt AS (SELECT paper_id, field, sum(n * n) AS nn FROM cvt GROUP BY paper_id, field),
 kp AS (SELECT p.* FROM ({pairs_sql}) p
        WHERE p.source_id IN (SELECT paper_id FROM papers) AND p.target_id IN (SELECT paper_id FROM papers)),
 dp AS (SELECT DISTINCT source_id, target_id FROM kp),
 dots AS (SELECT dp.source_id, dp.target_id, s.field, sum(s.n * t.n) AS dot
-         FROM dp JOIN cv s ON s.paper_id = dp.source_id
-         JOIN cv t ON t.paper_id = dp.target_id AND t.field = s.field AND t.idx = s.idx
+         FROM dp JOIN cvs s ON s.paper_id = dp.source_id
+         JOIN cvt t ON t.paper_id = dp.target_id AND t.field = s.field AND t.idx = s.idx
          GROUP BY dp.source_id, dp.target_id, s.field),
 dist AS (SELECT dp.source_id, dp.target_id, f.field,
-                (coalesce(ns.nn, 0) + coalesce(nt.nn, 0) - 2 * coalesce(d.dot, 0))::DOUBLE AS dist
+                (coalesce(a.nn, 0) + coalesce(b.nn, 0) - 2 * coalesce(d.dot, 0))::DOUBLE AS dist
          FROM dp CROSS JOIN (VALUES ('title'), ('abstract')) f(field)
-         LEFT JOIN norms ns ON ns.paper_id = dp.source_id AND ns.field = f.field
-         LEFT JOIN norms nt ON nt.paper_id = dp.target_id AND nt.field = f.field
+         LEFT JOIN ns a ON a.paper_id = dp.source_id AND a.field = f.field
+         LEFT JOIN nt b ON b.paper_id = dp.target_id AND b.field = f.field
          LEFT JOIN dots d ON d.source_id = dp.source_id AND d.target_id = dp.target_id AND d.field = f.field)
 SELECT kp.source_id, kp.target_id{extra_cols},
        da.dist AS abstract_dist, dt.dist AS title_dist,
@@ -48,8 +54,47 @@ JOIN dist dt ON dt.source_id = kp.source_id AND dt.target_id = kp.target_id AND
 """
 
 
+def per_side_vocabularies_sql(pairs_sql: str) -> str:
+    """The four per-side vocabularies, counted literally over the known pair rows of ``pairs_sql``."""
+    return f"""
+WITH kp AS (SELECT row_number() OVER () AS rid, source_id, target_id FROM ({pairs_sql}) p
+            WHERE source_id IN (SELECT paper_id FROM papers) AND target_id IN (SELECT paper_id FROM papers)),
+sides AS (SELECT rid, 'source' AS side, source_id AS paper_id FROM kp
+          UNION ALL SELECT rid, 'target' AS side, target_id AS paper_id FROM kp),
+tok AS (SELECT paper_id, 'title' AS field, {tokens_sql('title')} AS toks FROM papers
+        UNION ALL SELECT paper_id, 'abstract' AS field, {tokens_sql('abstract')} AS toks FROM papers),
+occ AS (SELECT s.side, s.rid, t.field, unnest(t.toks) AS term FROM sides s JOIN tok t ON t.paper_id = s.paper_id),
+st AS (SELECT side, field, term, count(*)::BIGINT AS term_count, count(DISTINCT rid)::BIGINT AS doc_freq
+       FROM occ GROUP BY side, field, term)
+SELECT side, field, (row_number() OVER (PARTITION BY side, field ORDER BY term_count DESC, term) - 1)::INTEGER
+         AS idx, term, term_count, doc_freq
+FROM st WHERE doc_freq >= 10
+QUALIFY idx < 1000
+"""
+
+
+def per_side_count_vectors_sql(vocab_sql: str, side: str) -> str:
+    """Long-form count vectors of every paper over the ``side`` vocabularies of ``vocab_sql``."""
+    return f"""
+SELECT t.paper_id, t.field, v.idx, count(*)::BIGINT AS n
+FROM (SELECT paper_id, 'title' AS field, unnest({tokens_sql('title')}) AS term FROM papers
+      UNION ALL SELECT paper_id, 'abstract' AS field, unnest({tokens_sql('abstract')}) AS term FROM papers) t
+JOIN ({vocab_sql}) v ON v.side = '{side}' AND v.field = t.field AND v.term = t.term
+GROUP BY t.paper_id, t.field, v.idx
+"""
+
+
+def per_side_features_sql(pairs_sql: str, extra_cols: str = "") -> str:
+    vocab = per_side_vocabularies_sql(pairs_sql)
+    return features_sql(pairs_sql, extra_cols, per_side_count_vectors_sql(vocab, "source"),
+                        per_side_count_vectors_sql(vocab, "target"))
+
+
 PAIR_FEATURES_SQL = features_sql("SELECT * FROM train_pairs", ", kp.label")
 CANDIDATE_PAIR_FEATURES_SQL = features_sql("SELECT * FROM test_pairs")
+VOCABULARY_PER_SIDE_SQL = per_side_vocabularies_sql("SELECT * FROM train_pairs")
+PAIR_FEATURES_PER_SIDE_SQL = per_side_features_sql("SELECT * FROM train_pairs", ", kp.label")
+CANDIDATE_PAIR_FEATURES_PER_SIDE_SQL = per_side_features_sql("SELECT * FROM test_pairs")
 
 FEATURE_SUMMARY_SQL = f"""
 WITH f AS ({PAIR_FEATURES_SQL}), l AS (SELECT * FROM f WHERE label IS NOT NULL),

@@ -81,6 +81,19 @@ FROM ({COUNT_VECTORS_SQL}) cv WHERE field = 'title' GROUP BY paper_id
 """
 
 
+# Abstract cleaning: words are runs of letters, digits and dashes; end dashes and
+# stopwords dropped; joined by single spaces.
+NORMALIZE_ABSTRACTS_SQL = """
+WITH sw AS (SELECT list(lower(word)) AS stop FROM stopwords)
+SELECT paper_id,
+       CASE WHEN abstract IS NULL THEN NULL ELSE array_to_string(list_filter(
+         list_transform(regexp_extract_all(lower(abstract), '[\\p{L}\\p{N}-]+'),
+                        lambda w: regexp_replace(w, '^-+|-+$', '', 'g')),
+         lambda w: w <> '' AND NOT list_contains(sw.stop, w)), ' ') END AS abstract_clean
+FROM papers, sw
+"""
+
+
 def _papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "papers")
 
