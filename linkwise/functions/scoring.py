@@ -33,3 +33,11 @@ def rounded_score(score: Column | str, places: int = 6) -> Column:
     """Round a score half away from zero, the key by which curves group scores."""
     col = F.col(score) if isinstance(score, str) else score
     return F.round(col, places)
+
+
+def positive_score(probability: Column | str) -> Column:
+    """The probability of class 1 from an MLlib ``probability`` vector column."""
+    from pyspark.ml.functions import vector_to_array
+
+    col = F.col(probability) if isinstance(probability, str) else probability
+    return vector_to_array(col)[1]

@@ -1,29 +1,8 @@
-"""Distributed top-k per group, and bounded collection of small results."""
+"""Bounded collection of small results to the driver."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-
-def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
-                    spread: int = 64, rank_col: str = "rank") -> DataFrame:
-    """Keep the first ``k`` rows of each group under ``order``, with a 1-based rank.
-
-    Two stages keep any one task small even when a group holds most rows: rows
-    are first ranked inside ``spread`` hash slices of each group (so one group is
-    sorted by many tasks in parallel), and only the at most ``spread * k``
-    survivors per group are ranked again. ``order`` must be a total order for
-    the result to be deterministic.
-    """
-    slice_col = "__slice"
-    sliced = df.withColumn(slice_col, F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
-    first = Window.partitionBy(*group_cols, slice_col).orderBy(*order)
-    survivors = sliced.withColumn("__r", F.row_number().over(first)).where(F.col("__r") <= k).drop("__r", slice_col)
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+from pyspark.sql import DataFrame
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
@@ -32,13 +11,3 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it is not meant to reach the driver")
     return rows
-
-
-def localize(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Materialize a small bounded result as a local DataFrame, cutting its lineage.
-
-    Used for vocabularies and similar tables of at most a few thousand rows that
-    are reused by several joins: they are computed once and then broadcast.
-    """
-    rows = collect_bounded(df, max_rows, what)
-    return df.sparkSession.createDataFrame(rows, schema=df.schema)

@@ -60,3 +60,8 @@ def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
                for f in fields}
     return counts.groupBy(id_col, *keep).agg(
         *[F.map_from_entries(e).cast("map<int,bigint>").alias(f"{f}_vec") for f, e in entries.items()])
+
+
+def drop_empty_vectors(df: DataFrame, vector_col: str) -> DataFrame:
+    """Keep rows whose count vector has at least one entry."""
+    return df.where(F.size(F.col(vector_col)) > 0)

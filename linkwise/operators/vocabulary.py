@@ -18,7 +18,6 @@ from collections.abc import Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkwise.functions.text import tokenize
 from linkwise.operators.topk import collect_bounded
@@ -26,31 +25,40 @@ from linkwise.operators.topk import collect_bounded
 FIELDS = ("title", "abstract")
 SIDES = ("source", "target")
 
-VOCABULARY_SCHEMA = T.StructType([
-    T.StructField("field", T.StringType()),
-    T.StructField("idx", T.IntegerType()),
-    T.StructField("term", T.StringType()),
-    T.StructField("term_count", T.LongType()),
-    T.StructField("doc_freq", T.LongType()),
-])
-
-
 def token_columns(fields=FIELDS) -> dict[str, Column]:
     """The tokenizer applied to each text field, keyed by field name."""
     return {f: tokenize(f) for f in fields}
 
 
 def term_items(tokens: Column) -> Column:
-    """One struct per token occurrence (occ=1) and one per distinct token (doc=1)."""
+    """One struct per token occurrence (occ=1) and one per distinct token (doc=1).
+
+    Used where a single generator per document is needed (streams); the batch
+    statistics below use the cheaper positional form.
+    """
     occ = F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc")))
     doc = F.transform(F.array_distinct(tokens),
                       lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc")))
     return F.concat(occ, doc)
 
 
-def _field_items(fields: Mapping[str, Column]) -> Column:
-    return F.array(*[F.struct(F.lit(name).alias("field"), term_items(tok).alias("items"))
-                     for name, tok in fields.items()])
+def _occurrences_and_distinct(docs: DataFrame, fields: Mapping[str, Column], carry: Sequence[str]) -> DataFrame:
+    """Rows ``*carry, field, term, occ, doc`` without a per-document shuffle.
+
+    Each document's tokens are followed by its distinct tokens in one array; a
+    position before the token count marks an occurrence, a later one a distinct
+    term. Only built-in array functions and a generator are used, so the whole
+    expansion runs in generated code.
+    """
+    toks = docs.select(*carry, *[tok.alias(f"__t_{name}") for name, tok in fields.items()])
+    per_field = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"__t_{name}").alias("tokens"))
+                          for name in fields])
+    rows = toks.select(*carry, F.inline(per_field))
+    expanded = rows.select(*carry, "field", F.size("tokens").alias("__n"),
+                           F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("__pos", "term"))
+    is_occ = F.col("__pos") < F.col("__n")
+    return expanded.select(*carry, "field", "term", is_occ.cast("long").alias("occ"),
+                           (~is_occ).cast("long").alias("doc"))
 
 
 def term_statistics(docs: DataFrame, fields: Mapping[str, Column] | None = None,
@@ -64,13 +72,9 @@ def term_statistics(docs: DataFrame, fields: Mapping[str, Column] | None = None,
     many pair rows counts once per row without copying its text per row.
     """
     fields = dict(fields or token_columns())
-    # Tokens are computed once per field in a plain projection (where common
-    # subexpressions are shared), then expanded.
-    toks = docs.select(*[w.alias(f"__w_{n}") for n, w in (weights or {}).items()],
-                       *[tok.alias(f"__t_{name}") for name, tok in fields.items()])
-    per_field = toks.select(*[f"__w_{n}" for n in (weights or {})],
-                            F.inline(_field_items({name: F.col(f"__t_{name}") for name in fields})))
-    items = per_field.select("*", F.inline("items")).drop("items")
+    carry = [f"__w_{n}" for n in (weights or {})]
+    docs = docs.select("*", *[w.alias(f"__w_{n}") for n, w in (weights or {}).items()])
+    items = _occurrences_and_distinct(docs, fields, carry)
     if not weights:
         return items.groupBy("field", "term").agg(
             F.sum("occ").cast("bigint").alias("term_count"),

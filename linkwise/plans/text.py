@@ -14,7 +14,7 @@ from linkwise.functions.text import normalize_text, tokenize
 from linkwise.functions.vectors import vector_terms, vector_tokens
 from linkwise.operators.sketches import distinct_terms_estimate, frequent_terms
 from linkwise.operators.topk import collect_bounded
-from linkwise.operators.vectors import count_vectors_long, paper_vectors
+from linkwise.operators.vectors import count_vectors_long, drop_empty_vectors, paper_vectors
 from linkwise.operators.vocabulary import fit_vocabularies, term_statistics as _term_statistics, vocabulary_of
 from linkwise.sources.tables import read_table
 
@@ -149,7 +149,7 @@ def nonempty_title_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     papers = _papers(spark, tables_dir)
     vocab = fit_vocabularies(papers, MIN_DF, VOCAB_SIZE, fields=("title",))
     vectors = paper_vectors(papers, vocab, fields=("title",), keep=())
-    return (vectors.where(F.size("title_vec") > 0)
+    return (drop_empty_vectors(vectors, "title_vec")
             .select("paper_id", vector_terms("title_vec").cast("int").alias("n_terms"),
                     vector_tokens("title_vec").cast("bigint").alias("n_tokens")))
 

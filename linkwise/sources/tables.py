@@ -87,16 +87,3 @@ def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).papers``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)

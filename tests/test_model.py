@@ -77,3 +77,22 @@ def test_stored_model_round_trip(spark, scratch):
     model.save(spark, f"{scratch}/m")
     again = LinkModel.load(spark, f"{scratch}/m")
     assert again.coefficients == model.coefficients and again.intercept == model.intercept
+
+
+def test_column_scoring_equals_mllib_transform(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    from linkwise.functions.scoring import positive_score
+
+    df, _, _ = _data(spark, n=800, seed=3)
+    model, _ = fit_link_model(df)
+    data = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in model.features])).alias("features"),
+                     F.col("label").cast("double").alias("label"), "abstract_dist", "title_dist", "year_diff")
+    mllib = LogisticRegression(maxIter=200, regParam=0.3, elasticNetParam=0.8, tol=1e-6).fit(data)
+    theirs = mllib.transform(data).select(positive_score("probability").alias("p"), "prediction").collect()
+    ours = model.score(data).select("score", "prediction").collect()
+    for a, b in zip(ours, theirs):
+        assert math.isclose(a["score"], b["p"], rel_tol=1e-9)
+        assert a["prediction"] == b["prediction"]
