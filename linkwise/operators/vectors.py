@@ -7,9 +7,9 @@ bounded table (``vocab_size`` rows per field) and is always broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwise.operators.vocabulary import FIELDS, token_columns
@@ -35,7 +35,8 @@ def count_vectors_long(papers: DataFrame, vocab: DataFrame, id_col: str = "paper
 
 
 def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
-                  fields: Sequence[str] = FIELDS, keep: Sequence[str] = ("year",)) -> DataFrame:
+                  fields: Sequence[str] = FIELDS, keep: Sequence[str] = ("year",),
+                  tokens: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per paper: ``id, *keep, <field>_vec`` with ``map<int, bigint>`` count vectors.
 
     Every paper is present; a paper without vocabulary terms in a field gets an
@@ -44,9 +45,10 @@ def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
     in-vocabulary tokens, plus one marker row per paper and field (so papers
     without any vocabulary term survive), cross the single shuffle by paper.
     Both aggregation levels reuse that partitioning, so there is no join back
-    to the paper table.
+    to the paper table. ``tokens`` maps each field to a ready token-array column
+    (the tokenizer over the text column by default).
     """
-    cols = token_columns(fields)
+    cols = dict(tokens) if tokens is not None else token_columns(fields)
     per_field = F.array(*[F.struct(F.lit(f).alias("field"), cols[f].alias("tokens")) for f in fields])
     marker = F.array(F.lit(None).cast("string"))
     terms = (papers.select(id_col, *keep, F.inline(per_field))

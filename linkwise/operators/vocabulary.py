@@ -140,9 +140,13 @@ def select_vocabulary(stats: DataFrame, min_df: int = 10, vocab_size: int = 1000
 
 
 def fit_vocabularies(papers: DataFrame, min_df: int = 10, vocab_size: int = 1000,
-                     fields=FIELDS) -> DataFrame:
-    """Shared vocabularies fitted on papers, each paper counting once."""
-    stats = term_statistics(papers, token_columns(fields))
+                     fields=FIELDS, tokens: Mapping[str, Column] | None = None) -> DataFrame:
+    """Shared vocabularies fitted on papers, each paper counting once.
+
+    ``tokens`` maps each field to a ready token-array column (the tokenizer
+    over the text column by default).
+    """
+    stats = term_statistics(papers, dict(tokens) if tokens is not None else token_columns(fields))
     return select_vocabulary(stats, min_df, vocab_size, groups=[(f,) for f in fields])
 
 

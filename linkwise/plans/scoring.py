@@ -14,8 +14,8 @@ from linkwise.operators.evaluate import (accuracy, best_threshold, f1_curve, lab
                                          thinned_curve)
 from linkwise.operators.model import LinkModel
 from linkwise.operators.sketches import score_quantiles
-from linkwise.plans.features import (CANDIDATE_PAIR_FEATURES_SQL, PAIR_FEATURES_SQL, candidate_pair_features,
-                                     pair_features)
+from linkwise.operators.features import pair_features as _pair_features
+from linkwise.plans.features import CANDIDATE_PAIR_FEATURES_SQL, PAIR_FEATURES_SQL, shared_vectors
 from linkwise.sources.sinks import read_predictions, write_predictions as _write_predictions, \
     write_predictions_single_file
 from linkwise.session import new_output_path
@@ -110,16 +110,20 @@ SELECT prediction FROM ({SCORE_CANDIDATES_SQL}) x WHERE prediction IS NOT NULL
 """
 
 
+def _scored(spark: SparkSession, tables_dir: str, pairs: str, vectors: DataFrame | None = None) -> DataFrame:
+    papers = read_table(spark, tables_dir, "papers")
+    vectors = vectors if vectors is not None else shared_vectors(papers)
+    return STORED_MODEL.score(_pair_features(read_table(spark, tables_dir, pairs), papers, vectors=vectors))
+
+
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link probability and 0/1 prediction of every labelled pair under the stored model."""
-    return STORED_MODEL.score(pair_features(spark, tables_dir)).select(
-        "source_id", "target_id", "label", "score", "prediction")
+    return _scored(spark, tables_dir, "train_pairs").select("source_id", "target_id", "label", "score", "prediction")
 
 
 def score_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link probability and 0/1 prediction of every candidate pair under the stored model."""
-    return STORED_MODEL.score(candidate_pair_features(spark, tables_dir)).select(
-        "source_id", "target_id", "score", "prediction")
+    return _scored(spark, tables_dir, "test_pairs").select("source_id", "target_id", "score", "prediction")
 
 
 def label_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,12 +133,19 @@ def label_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_pairs(pairs.select("source_id", "target_id"), edges)
 
 
-def labelled_candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled_candidate_scores(spark: SparkSession, tables_dir: str, vectors: DataFrame | None = None) -> DataFrame:
     """Scored candidates with their ground-truth labels."""
-    scored = score_candidates(spark, tables_dir)
+    scored = _scored(spark, tables_dir, "test_pairs", vectors).select("source_id", "target_id", "score",
+                                                                       "prediction")
     return label_pairs(scored, read_table(spark, tables_dir, "citations"))
 
 
+def _both_splits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scored labelled pairs and scored, ground-truth-labelled candidates over one set of paper vectors."""
+    vectors = shared_vectors(read_table(spark, tables_dir, "papers"))
+    return _scored(spark, tables_dir, "train_pairs", vectors), labelled_candidate_scores(spark, tables_dir, vectors)
+
+
 def f1_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact confusion counts and F1 at every distinct (rounded) score of the labelled pairs."""
     return f1_curve(score_pairs(spark, tables_dir))
@@ -157,18 +168,18 @@ def approx_f1_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roc_auc_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area of the stored model on labelled pairs ('train') and labelled candidates ('test')."""
-    train = roc_auc(f1_curve(score_pairs(spark, tables_dir), keep_counts=True))
-    test = roc_auc(f1_curve(labelled_candidate_scores(spark, tables_dir), keep_counts=True))
-    return (train.select(F.lit("train").alias("split"), "*")
-            .unionByName(test.select(F.lit("test").alias("split"), "*")))
+    train, test = _both_splits(spark, tables_dir)
+    parts = [roc_auc(f1_curve(rows, keep_counts=True)).select(F.lit(name).alias("split"), "*")
+             for name, rows in (("train", train), ("test", test))]
+    return parts[0].unionByName(parts[1])
 
 
 def pr_auc_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision-recall area of the stored model on labelled pairs and labelled candidates."""
-    train = pr_auc(f1_curve(score_pairs(spark, tables_dir), keep_counts=True))
-    test = pr_auc(f1_curve(labelled_candidate_scores(spark, tables_dir), keep_counts=True))
-    return (train.select(F.lit("train").alias("split"), "*")
-            .unionByName(test.select(F.lit("test").alias("split"), "*")))
+    train, test = _both_splits(spark, tables_dir)
+    parts = [pr_auc(f1_curve(rows, keep_counts=True)).select(F.lit(name).alias("split"), "*")
+             for name, rows in (("train", train), ("test", test))]
+    return parts[0].unionByName(parts[1])
 
 
 def ground_truth_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
