@@ -67,3 +67,10 @@ def is_blank(text: Column | str) -> Column:
     """True when text is null, empty, or only white space of any Unicode kind."""
     c = F.col(text) if isinstance(text, str) else text
     return c.isNull() | c.rlike("^\\p{IsWhite_Space}*$")
+
+
+def default_stopwords() -> list[str]:
+    """Spark's built-in English stopword list, for cleaning text when no list is given."""
+    from pyspark.ml.feature import StopWordsRemover
+
+    return list(StopWordsRemover.loadDefaultStopWords("english"))

@@ -49,10 +49,18 @@ class LinkModel:
     def linear(self) -> "F.Column":
         return linear_term(list(self.features), list(self.coefficients), self.intercept)
 
-    def score(self, df: DataFrame, score_col: str = "score", prediction_col: str = "prediction") -> DataFrame:
-        """Add the link probability and a 0/1 prediction (1.0 when the score exceeds 0.5)."""
+    def score(self, df: DataFrame, score_col: str = "score", prediction_col: str = "prediction",
+              threshold: float = 0.5) -> DataFrame:
+        """Add the link probability and a 0/1 prediction (1.0 when the score exceeds ``threshold``).
+
+        The comparison is made on the linear term against ``logit(threshold)``,
+        so at 0.5 a prediction is 1.0 exactly when the linear term is positive.
+        """
+        if not 0.0 < threshold < 1.0:
+            raise ValueError("threshold must lie strictly between 0 and 1")
         z = self.linear()
-        return df.withColumns({score_col: logistic(z), prediction_col: prediction(z)})
+        cut = math.log(threshold / (1.0 - threshold))
+        return df.withColumns({score_col: logistic(z), prediction_col: prediction(z - F.lit(cut))})
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)

@@ -96,3 +96,12 @@ def test_column_scoring_equals_mllib_transform(spark):
     for a, b in zip(ours, theirs):
         assert math.isclose(a["score"], b["p"], rel_tol=1e-9)
         assert a["prediction"] == b["prediction"]
+
+
+def test_prediction_threshold(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 0)], "abstract_dist double, title_dist double, year_diff int")
+    model = LinkModel(0.2, (0.0, 0.0, 0.0))
+    score = model.score(df).collect()[0]["score"]
+    assert model.score(df).collect()[0]["prediction"] == 1.0
+    assert model.score(df, threshold=score + 1e-6).collect()[0]["prediction"] == 0.0
+    assert model.score(df, threshold=score - 1e-6).collect()[0]["prediction"] == 1.0

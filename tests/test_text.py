@@ -62,3 +62,12 @@ def test_tokenize_keeps_plan_native(spark):
     df = spark.createDataFrame([("a b",)], "t string").select(F.size(tokenize("t")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_default_stopwords_clean(spark):
+    from linkwise.functions.text import default_stopwords
+
+    stop = default_stopwords()
+    assert "the" in stop and len(stop) > 100
+    df = spark.createDataFrame([("The theory of the Strings",)], "t string")
+    assert df.select(normalize_text("t", stop)).collect()[0][0] == "theory strings"
