@@ -39,12 +39,14 @@ dots AS (SELECT dp.source_id, dp.target_id, s.field, sum(s.n * t.n) AS dot
          FROM dp JOIN cvs s ON s.paper_id = dp.source_id
          JOIN cvt t ON t.paper_id = dp.target_id AND t.field = s.field AND t.idx = s.idx
          GROUP BY dp.source_id, dp.target_id, s.field),
-dist AS (SELECT dp.source_id, dp.target_id, f.field,
+f AS (SELECT source_id, target_id, 'title' AS field FROM dp
+      UNION ALL SELECT source_id, target_id, 'abstract' AS field FROM dp),
+dist AS (SELECT f.source_id, f.target_id, f.field,
                 (coalesce(a.nn, 0) + coalesce(b.nn, 0) - 2 * coalesce(d.dot, 0))::DOUBLE AS dist
-         FROM dp CROSS JOIN (VALUES ('title'), ('abstract')) f(field)
-         LEFT JOIN ns a ON a.paper_id = dp.source_id AND a.field = f.field
-         LEFT JOIN nt b ON b.paper_id = dp.target_id AND b.field = f.field
-         LEFT JOIN dots d ON d.source_id = dp.source_id AND d.target_id = dp.target_id AND d.field = f.field)
+         FROM f
+         LEFT JOIN ns a ON a.paper_id = f.source_id AND a.field = f.field
+         LEFT JOIN nt b ON b.paper_id = f.target_id AND b.field = f.field
+         LEFT JOIN dots d ON d.source_id = f.source_id AND d.target_id = f.target_id AND d.field = f.field)
 SELECT kp.source_id, kp.target_id{extra_cols},
        da.dist AS abstract_dist, dt.dist AS title_dist,
        abs(ps.year - pt.year)::INTEGER AS year_diff
