@@ -58,9 +58,9 @@ JOBS = {
     "ground_truth_accuracy": scoring.ground_truth_accuracy,
     "approx_score_quantiles": scoring.approx_score_quantiles,
     "write_predictions": scoring.write_predictions,
-    "write_predictions_single_file": scoring.write_predictions_reference_layout,
+    "write_predictions_single_file": scoring.write_single_column_predictions,
     "fit_link_model": training.fit_link_model,
-    "fit_link_model_ten_iterations": training.reference_fit_ten_iterations,
+    "fit_link_model_ten_iterations": training.fit_link_model_ten_iterations,
     "predict_links": training.predict_links,
     "predict_links_per_side": training.predict_links_per_side,
     "stream_ingest_node_file": streaming.stream_ingest_node_file_job,

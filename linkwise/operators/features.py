@@ -7,7 +7,7 @@ Two vocabulary modes:
     and used for both endpoints, so distances are symmetric and a paper is at
     distance 0 from itself.
 ``per_side``
-    The original job's computation: four vocabularies (source and target side,
+    Four vocabularies (source and target side,
     title and abstract) fitted on the pair rows themselves, each paper counting
     once per pair row in which it appears on that side. Source counts are indexed
     by the source vocabulary and target counts by the target vocabulary, and the
@@ -134,7 +134,7 @@ def per_side_vocabularies(pair_rows: DataFrame, papers: DataFrame, min_df: int =
 def pair_features_per_side(pairs: DataFrame, papers: DataFrame, min_df: int = 10, vocab_size: int = 1000,
                            src: str = "source_id", dst: str = "target_id",
                            vocab: DataFrame | None = None) -> DataFrame:
-    """Features as the original job computes them, with per-side vocabularies.
+    """Features with per-side vocabularies, compared index by index.
 
     The vocabularies are fitted on the known pair rows of ``pairs`` itself
     unless ``vocab`` (from :func:`per_side_vocabularies`) is given.

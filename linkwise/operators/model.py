@@ -114,7 +114,7 @@ def fit_link_model(features: DataFrame, label_col: str = "label", feature_cols=F
     The objective is mean log-loss plus ``reg_param * (elastic_net * |b|_1 +
     (1 - elastic_net) / 2 * |b|_2^2)`` over features scaled to unit sample
     standard deviation, with an unpenalised intercept. ``max_iter=10`` gives the
-    original job's early-stopped fit; the default runs to convergence. Warns
+    early-stopped fit of the per-side mode; the default runs to convergence. Warns
     when the penalty zeroes every coefficient. ``save_path`` stores the MLlib
     model and the coefficients there.
     """

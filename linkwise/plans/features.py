@@ -168,20 +168,20 @@ def candidate_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_features_per_side(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's training features: per-side vocabularies fitted on the pair rows."""
+    """Training features with per-side vocabularies fitted on the labelled pair rows."""
     papers, pairs = _inputs(spark, tables_dir, "train_pairs")
     return _pair_features_per_side(pairs, papers, MIN_DF, VOCAB_SIZE).select(
         "source_id", "target_id", "label", *FEATURES)
 
 
 def candidate_pair_features_per_side(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's test features: per-side vocabularies refitted on the candidate pairs."""
+    """Candidate features with per-side vocabularies refitted on the candidate pair rows."""
     papers, pairs = _inputs(spark, tables_dir, "test_pairs")
     return _pair_features_per_side(pairs, papers, MIN_DF, VOCAB_SIZE).select("source_id", "target_id", *FEATURES)
 
 
 def vocabulary_per_side(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four vocabularies of the original job, each paper counting once per pair row."""
+    """The four per-side vocabularies, each paper counting once per pair row naming it."""
     papers, pairs = _inputs(spark, tables_dir, "train_pairs")
     rows = known_pairs(pairs, papers, hot=pair_hot_keys(pairs))
     vocab = per_side_vocabularies(rows, papers, MIN_DF, VOCAB_SIZE)

@@ -105,7 +105,7 @@ FROM ({LABELLED_CANDIDATE_SCORES_SQL}) x WHERE prediction IS NOT NULL
 WRITE_PREDICTIONS_SQL = f"""
 SELECT source_id, target_id, prediction FROM ({SCORE_CANDIDATES_SQL}) x WHERE prediction IS NOT NULL
 """
-WRITE_PREDICTIONS_REFERENCE_LAYOUT_SQL = f"""
+SINGLE_COLUMN_PREDICTIONS_SQL = f"""
 SELECT prediction FROM ({SCORE_CANDIDATES_SQL}) x WHERE prediction IS NOT NULL
 """
 
@@ -199,7 +199,7 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_predictions(spark, path)
 
 
-def write_predictions_reference_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_single_column_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the candidate predictions as one headerless single-column file and read it back."""
     path = new_output_path(spark, "predictions-single")
     write_predictions_single_file(score_candidates(spark, tables_dir), path)
