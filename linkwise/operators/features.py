@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkwise.functions.text import tokenize
 from linkwise.functions.vectors import squared_distance, year_gap
 from linkwise.session import materialize
 from linkwise.operators.joins import hot_keys_of, prefixed, split_join
@@ -116,21 +118,48 @@ def side_weights(pairs: DataFrame, src: str = "source_id", dst: str = "target_id
 
 
 def per_side_vocabularies(pair_rows: DataFrame, papers: DataFrame, min_df: int = 10, vocab_size: int = 1000,
-                          src: str = "source_id", dst: str = "target_id", fields=FIELDS) -> DataFrame:
+                          src: str = "source_id", dst: str = "target_id", fields=FIELDS,
+                          tokens: dict | None = None) -> DataFrame:
     """The four per-side vocabularies over ``pair_rows`` (already restricted to known papers).
 
     A paper's tokens count once per pair row naming it on that side. Instead of
     copying text into every pair row, each paper is joined to its two pair
     counts and its terms are weighted by them, so the text is read once.
+    ``tokens`` maps fields to ready token-array columns of ``papers``.
     Returns ``side, field, idx, term, term_count, doc_freq``.
     """
     weights = side_weights(pair_rows, src, dst)
     weighted = papers.join(weights, "paper_id")
-    stats = term_statistics(weighted, token_columns(fields),
+    stats = term_statistics(weighted, dict(tokens) if tokens is not None else token_columns(fields),
                             weights={"source": F.col("w_source"), "target": F.col("w_target")})
     return select_vocabulary(stats, min_df, vocab_size, group_cols=("side", "field"))
 
 
+def per_side_vectors(rows: DataFrame, papers: DataFrame, min_df: int = 10, vocab_size: int = 1000,
+                     src: str = "source_id", dst: str = "target_id",
+                     vocab: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Source-side and target-side paper vectors over per-side vocabularies of ``rows``.
+
+    Papers are tokenized once and held (spilling to disk) while the four
+    vocabularies are fitted and all four vectors are built in one pass; the
+    vectors are written once and the tokens released.
+    """
+    names = {f: f"{f}_tokens" for f in FIELDS}
+    tokenized = papers.select("paper_id", "year", *[tokenize(f).alias(c) for f, c in names.items()]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        cols = {f: F.col(c) for f, c in names.items()}
+        vocab = vocab if vocab is not None else per_side_vocabularies(rows, tokenized, min_df, vocab_size, src,
+                                                                      dst, tokens=cols)
+        both = materialize(paper_vectors(tokenized, vocab, tokens=cols), "per-side-vectors")
+    finally:
+        tokenized.unpersist()
+
+    def side(name: str) -> DataFrame:
+        return both.select("paper_id", "year", *[F.col(f"{name}_{f}_vec").alias(f"{f}_vec") for f in FIELDS])
+    return side("source"), side("target")
+
+
 def pair_features_per_side(pairs: DataFrame, papers: DataFrame, min_df: int = 10, vocab_size: int = 1000,
                            src: str = "source_id", dst: str = "target_id",
                            vocab: DataFrame | None = None) -> DataFrame:
@@ -141,7 +170,5 @@ def pair_features_per_side(pairs: DataFrame, papers: DataFrame, min_df: int = 10
     """
     hot = pair_hot_keys(pairs, src, dst)
     rows = materialize(known_pairs(pairs, papers, src, dst, hot=hot), "known-pairs")
-    vocab = vocab if vocab is not None else per_side_vocabularies(rows, papers, min_df, vocab_size, src, dst)
-    src_vectors = materialize(paper_vectors(papers, vocab.where(F.col("side") == "source").drop("side")), "vectors")
-    dst_vectors = materialize(paper_vectors(papers, vocab.where(F.col("side") == "target").drop("side")), "vectors")
+    src_vectors, dst_vectors = per_side_vectors(rows, papers, min_df, vocab_size, src, dst, vocab)
     return features_from_vectors(rows, src_vectors, dst_vectors, src, dst, hot=hot)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwise.operators.vocabulary import FIELDS, token_columns
+from linkwise.operators.vocabulary import FIELDS, SIDES, token_columns
 
 
 def _tokens_by_field(papers: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
@@ -47,21 +47,32 @@ def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
     Both aggregation levels reuse that partitioning, so there is no join back
     to the paper table. ``tokens`` maps each field to a ready token-array column
     (the tokenizer over the text column by default).
+
+    When ``vocab`` has a ``side`` column (per-side vocabularies), every side's
+    vectors are built in the same pass, as ``<side>_<field>_vec``.
     """
     cols = dict(tokens) if tokens is not None else token_columns(fields)
+    sides = list(SIDES) if "side" in vocab.columns else [None]
+    vocab_cols = ["field", "term", "idx"] + (["side"] if sides != [None] else [])
     per_field = F.array(*[F.struct(F.lit(f).alias("field"), cols[f].alias("tokens")) for f in fields])
     marker = F.array(F.lit(None).cast("string"))
     terms = (papers.select(id_col, *keep, F.inline(per_field))
              .select(id_col, *keep, "field", F.explode(F.concat(marker, F.col("tokens"))).alias("term")))
-    indexed = (terms.join(F.broadcast(vocab.select("field", "term", "idx")), ["field", "term"], "left")
+    indexed = (terms.join(F.broadcast(vocab.select(*vocab_cols)), ["field", "term"], "left")
                .where(F.col("idx").isNotNull() | F.col("term").isNull())
                .repartition(id_col))
-    counts = indexed.groupBy(id_col, *keep, "field", "idx").agg(F.count(F.lit(1)).alias("n"))
-    entries = {f: F.collect_list(F.when((F.col("field") == f) & F.col("idx").isNotNull(),
-                                        F.struct(F.col("idx"), F.col("n"))))
-               for f in fields}
-    return counts.groupBy(id_col, *keep).agg(
-        *[F.map_from_entries(e).cast("map<int,bigint>").alias(f"{f}_vec") for f, e in entries.items()])
+    side_key = ["side"] if sides != [None] else []
+    counts = indexed.groupBy(id_col, *keep, *side_key, "field", "idx").agg(F.count(F.lit(1)).alias("n"))
+    maps = []
+    for side in sides:
+        for f in fields:
+            cond = (F.col("field") == f) & F.col("idx").isNotNull()
+            if side is not None:
+                cond = cond & (F.col("side") == side)
+            name = f"{f}_vec" if side is None else f"{side}_{f}_vec"
+            entries = F.collect_list(F.when(cond, F.struct(F.col("idx"), F.col("n"))))
+            maps.append(F.map_from_entries(entries).cast("map<int,bigint>").alias(name))
+    return counts.groupBy(id_col, *keep).agg(*maps)
 
 
 def drop_empty_vectors(df: DataFrame, vector_col: str) -> DataFrame:
