@@ -105,3 +105,16 @@ def test_prediction_threshold(spark):
     assert model.score(df).collect()[0]["prediction"] == 1.0
     assert model.score(df, threshold=score + 1e-6).collect()[0]["prediction"] == 0.0
     assert model.score(df, threshold=score - 1e-6).collect()[0]["prediction"] == 1.0
+
+
+def test_fit_job_on_tables_obeys_the_all_zero_law(spark, sf001):
+    from linkwise.plans import features, training
+
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        row = training.fit_link_model(spark, sf001).collect()[0]
+    feats = features.pair_features(spark, sf001).where("label is not null").toPandas().dropna()
+    assert row["n_train"] == len(feats)
+    if row["all_zero"]:
+        pos = int((feats["label"] == 1).sum())
+        assert math.isclose(row["intercept"], math.log(pos / (len(feats) - pos)), abs_tol=1e-4)
