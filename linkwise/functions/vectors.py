@@ -1,4 +1,4 @@
-"""Column expressions over sparse count vectors held as ``map<int, bigint>``.
+"""Column expressions over sparse count vectors held as ``map<int, int>``.
 
 A count vector maps a vocabulary index to the number of times that term occurs.
 Maps are readable by SQL functions, stay sparse, and cost nothing when a paper
@@ -23,7 +23,8 @@ def squared_distance(a: Column | str, b: Column | str) -> Column:
     double. ``map_zip_with`` merges the two maps by key in linear time.
     """
     diffs = F.map_zip_with(
-        _c(a), _c(b), lambda k, x, y: F.coalesce(x, F.lit(0)) - F.coalesce(y, F.lit(0))
+        _c(a), _c(b),
+        lambda k, x, y: F.coalesce(x, F.lit(0)).cast("bigint") - F.coalesce(y, F.lit(0)).cast("bigint"),
     )
     total = F.aggregate(F.map_values(diffs), F.lit(0).cast("bigint"), lambda s, d: s + d * d)
     return total.cast("double")
@@ -41,4 +42,4 @@ def vector_terms(v: Column | str) -> Column:
 
 def vector_tokens(v: Column | str) -> Column:
     """Total occurrences held by a count vector."""
-    return F.aggregate(F.map_values(_c(v)), F.lit(0).cast("bigint"), lambda s, n: s + n)
+    return F.aggregate(F.map_values(_c(v)), F.lit(0).cast("bigint"), lambda s, n: s + n.cast("bigint"))

@@ -3,6 +3,8 @@
 Each paper is tokenized and counted once, before any pair join, so a paper
 that sits in many pairs is not re-tokenized per pair. The vocabulary is a small
 bounded table (``vocab_size`` rows per field) and is always broadcast.
+Counts are 32-bit (a document holds far fewer than 2^31 tokens), which keeps
+the vectors that travel with each pair through the endpoint joins small.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ def count_vectors_long(papers: DataFrame, vocab: DataFrame, id_col: str = "paper
 def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
                   fields: Sequence[str] = FIELDS, keep: Sequence[str] = ("year",),
                   tokens: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per paper: ``id, *keep, <field>_vec`` with ``map<int, bigint>`` count vectors.
+    """One row per paper: ``id, *keep, <field>_vec`` with ``map<int, int>`` count vectors.
 
     Every paper is present; a paper without vocabulary terms in a field gets an
     empty map. ``id_col`` must be unique and ``keep`` columns depend on it only.
@@ -71,7 +73,7 @@ def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
                 cond = cond & (F.col("side") == side)
             name = f"{f}_vec" if side is None else f"{side}_{f}_vec"
             entries = F.collect_list(F.when(cond, F.struct(F.col("idx"), F.col("n"))))
-            maps.append(F.map_from_entries(entries).cast("map<int,bigint>").alias(name))
+            maps.append(F.map_from_entries(entries).cast("map<int,int>").alias(name))
     return counts.groupBy(id_col, *keep).agg(*maps)
 
 
