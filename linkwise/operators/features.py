@@ -7,11 +7,11 @@ Two vocabulary modes:
     and used for both endpoints, so distances are symmetric and a paper is at
     distance 0 from itself.
 ``per_side``
-    Four vocabularies (source and target side,
-    title and abstract) fitted on the pair rows themselves, each paper counting
-    once per pair row in which it appears on that side. Source counts are indexed
-    by the source vocabulary and target counts by the target vocabulary, and the
-    two are compared index by index even where an index means different words.
+    Four vocabularies (source and target side, title and abstract) fitted on
+    the pair rows themselves, each paper counting once per pair row in which it
+    appears on that side. Source counts are indexed by the source vocabulary and
+    target counts by the target vocabulary, and the two are compared index by
+    index even where an index means different words.
 """
 
 from __future__ import annotations
