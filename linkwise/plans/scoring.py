@@ -94,6 +94,20 @@ FROM (SELECT s, pos, neg, sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECE
 
 ROC_AUC_SQL = f"{roc_sql(SCORE_PAIRS_SQL, 'train')} UNION ALL {roc_sql(LABELLED_CANDIDATE_SCORES_SQL, 'test')}"
 
+def pr_sql(curve: str, split: str) -> str:
+    """Trapezoid precision-recall area over a curve, points by threshold descending from (0, first precision)."""
+    return f"""
+SELECT '{split}' AS split, count(*)::BIGINT AS points,
+       CASE WHEN max(tp + fn) > 0 THEN sum((r - r0) * (p + coalesce(p0, p)) / 2) END AS auc
+FROM (SELECT tp, fn, r, p, lag(r, 1, 0.0) OVER (ORDER BY threshold DESC) AS r0,
+             lag(p, 1, NULL) OVER (ORDER BY threshold DESC) AS p0
+      FROM (SELECT threshold, tp, fn, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS r,
+                   tp / (tp + fp) AS p FROM ({curve}) c) x) w
+"""
+
+
+PR_AUC_SQL = f"{pr_sql(F1_BY_THRESHOLD_SQL, 'train')} UNION ALL {pr_sql(TEST_F1_BY_THRESHOLD_SQL, 'test')}"
+
 GROUND_TRUTH_ACCURACY_SQL = f"""
 SELECT count(*)::BIGINT AS n, coalesce(sum(CASE WHEN prediction = label THEN 1 ELSE 0 END), 0)::BIGINT AS correct,
        CASE WHEN count(*) > 0 THEN sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) / count(*) END AS accuracy,
