@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from linkwise.operators.topk import collect_bounded
 
-DEFAULT_MAX_HOT = 10_000
+# At most this many hot keys are split off per join key. A broadcast then holds at
+# most this many rows of the per-paper table (tens of MB even with full abstracts);
+# any lighter keys beyond it take the shuffle join, where adaptive skew handling
+# still applies.
+DEFAULT_MAX_HOT = 1_000
 
 
 def hot_fraction(spark: SparkSession) -> float:
