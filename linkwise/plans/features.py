@@ -13,7 +13,7 @@ from linkwise.operators.vectors import paper_vectors
 from linkwise.functions.text import tokenize
 from linkwise.operators.vocabulary import FIELDS, fit_vocabularies
 from linkwise.plans.text import COUNT_VECTORS_SQL, MIN_DF, VOCAB_SIZE, tokens_sql
-from linkwise.session import materialize
+from linkwise.session import materialize, run_concurrently
 from linkwise.sources.tables import read_table
 
 
@@ -154,17 +154,22 @@ def shared_vectors(papers: DataFrame) -> DataFrame:
         tokenized.unpersist()
 
 
+def shared_features(papers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Shared-vocabulary features of ``pairs``; the vectors and the hot-key pass run side by side."""
+    vectors, hot = run_concurrently(lambda: shared_vectors(papers), lambda: pair_hot_keys(pairs))
+    return _pair_features(pairs, papers, vectors=vectors, hot=hot)
+
+
 def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Abstract distance, title distance and year gap of every labelled pair with known papers."""
     papers, pairs = _inputs(spark, tables_dir, "train_pairs")
-    return _pair_features(pairs, papers, vectors=shared_vectors(papers)).select(
-        "source_id", "target_id", "label", *FEATURES)
+    return shared_features(papers, pairs).select("source_id", "target_id", "label", *FEATURES)
 
 
 def candidate_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three features of every candidate pair with known papers, vocabularies fitted on papers."""
     papers, pairs = _inputs(spark, tables_dir, "test_pairs")
-    return _pair_features(pairs, papers, vectors=shared_vectors(papers)).select("source_id", "target_id", *FEATURES)
+    return shared_features(papers, pairs).select("source_id", "target_id", *FEATURES)
 
 
 def pair_features_per_side(spark: SparkSession, tables_dir: str) -> DataFrame:

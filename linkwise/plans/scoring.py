@@ -14,11 +14,11 @@ from linkwise.operators.evaluate import (accuracy, best_threshold, f1_curve, lab
                                          thinned_curve)
 from linkwise.operators.model import LinkModel
 from linkwise.operators.sketches import score_quantiles
-from linkwise.operators.features import pair_features as _pair_features
-from linkwise.plans.features import CANDIDATE_PAIR_FEATURES_SQL, PAIR_FEATURES_SQL, shared_vectors
+from linkwise.operators.features import pair_features as _pair_features, pair_hot_keys
+from linkwise.plans.features import CANDIDATE_PAIR_FEATURES_SQL, PAIR_FEATURES_SQL, shared_features, shared_vectors
 from linkwise.sources.sinks import read_predictions, write_predictions as _write_predictions, \
     write_predictions_single_file
-from linkwise.session import new_output_path
+from linkwise.session import new_output_path, run_concurrently
 from linkwise.sources.tables import read_table
 
 # Coefficients of the stored model: abstract distance, title distance, year gap; intercept.
@@ -124,10 +124,9 @@ SELECT prediction FROM ({SCORE_CANDIDATES_SQL}) x WHERE prediction IS NOT NULL
 """
 
 
-def _scored(spark: SparkSession, tables_dir: str, pairs: str, vectors: DataFrame | None = None) -> DataFrame:
+def _scored(spark: SparkSession, tables_dir: str, pairs: str) -> DataFrame:
     papers = read_table(spark, tables_dir, "papers")
-    vectors = vectors if vectors is not None else shared_vectors(papers)
-    return STORED_MODEL.score(_pair_features(read_table(spark, tables_dir, pairs), papers, vectors=vectors))
+    return STORED_MODEL.score(shared_features(papers, read_table(spark, tables_dir, pairs)))
 
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,17 +146,29 @@ def label_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_pairs(pairs.select("source_id", "target_id"), edges)
 
 
-def labelled_candidate_scores(spark: SparkSession, tables_dir: str, vectors: DataFrame | None = None) -> DataFrame:
+def _label(spark: SparkSession, tables_dir: str, scored: DataFrame) -> DataFrame:
+    return label_pairs(scored.select("source_id", "target_id", "score", "prediction"),
+                       read_table(spark, tables_dir, "citations"))
+
+
+def labelled_candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored candidates with their ground-truth labels."""
-    scored = _scored(spark, tables_dir, "test_pairs", vectors).select("source_id", "target_id", "score",
-                                                                       "prediction")
-    return label_pairs(scored, read_table(spark, tables_dir, "citations"))
+    return _label(spark, tables_dir, _scored(spark, tables_dir, "test_pairs"))
 
 
 def _both_splits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Scored labelled pairs and scored, ground-truth-labelled candidates over one set of paper vectors."""
-    vectors = shared_vectors(read_table(spark, tables_dir, "papers"))
-    return _scored(spark, tables_dir, "train_pairs", vectors), labelled_candidate_scores(spark, tables_dir, vectors)
+    """Scored labelled pairs and scored, ground-truth-labelled candidates over one set of paper vectors.
+
+    The vectors and the hot-key passes of both pair tables run side by side.
+    """
+    papers = read_table(spark, tables_dir, "papers")
+    train = read_table(spark, tables_dir, "train_pairs")
+    test = read_table(spark, tables_dir, "test_pairs")
+    vectors, hot_train, hot_test = run_concurrently(
+        lambda: shared_vectors(papers), lambda: pair_hot_keys(train), lambda: pair_hot_keys(test))
+    train_scored = STORED_MODEL.score(_pair_features(train, papers, vectors=vectors, hot=hot_train))
+    test_scored = STORED_MODEL.score(_pair_features(test, papers, vectors=vectors, hot=hot_test))
+    return train_scored, _label(spark, tables_dir, test_scored)
 
 
 def f1_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,3 +73,17 @@ def materialize(df, name: str = "table"):
     path = new_output_path(df.sparkSession, f"materialized-{name}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(*calls):
+    """Run independent Spark actions from separate driver threads; return their results in order.
+
+    Jobs submitted from different threads run side by side on the cluster, so a
+    small job (such as a hot-key count over one column) no longer waits for a
+    large independent one to finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(len(calls), 1)) as pool:
+        futures = [pool.submit(call) for call in calls]
+        return [f.result() for f in futures]
