@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwise.functions.text import is_blank
-from linkwise.operators.joins import hot_keys, split_join
+from linkwise.operators.features import pair_hot_keys
+from linkwise.operators.joins import split_join
 from linkwise.sources.tables import read_table
 
 FIRST_YEAR, LAST_YEAR = 1993, 2003
@@ -83,7 +84,9 @@ def validate_training_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max((F.col("label") == 0).cast("int")).alias("has0"),
         F.max((F.col("label") == 1).cast("int")).alias("has1"),
         F.max(F.col("label").isNull().cast("int")).alias("has_null"))
-    flagged = _flag_unknown(groups, papers, (hot_keys(groups, "source_id"), hot_keys(groups, "target_id")))
+    # Hot keys come from the raw pairs (one pass over two columns); a key with many
+    # distinct partners is at least as frequent among the raw rows.
+    flagged = _flag_unknown(groups, papers, pair_hot_keys(pairs))
     out = flagged.select(
         "source_id", "target_id", "rows", "unknown_source", "unknown_target",
         (F.col("source_id") == F.col("target_id")).alias("self_pair"),
@@ -99,6 +102,6 @@ def missing_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     papers = read_table(spark, tables_dir, "papers")
     pairs = read_table(spark, tables_dir, "test_pairs")
     groups = pairs.groupBy("source_id", "target_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    flagged = _flag_unknown(groups, papers, (hot_keys(groups, "source_id"), hot_keys(groups, "target_id")))
+    flagged = _flag_unknown(groups, papers, pair_hot_keys(pairs))
     return (flagged.where(F.col("unknown_source") | F.col("unknown_target"))
             .select("source_id", "target_id", "rows", "unknown_source", "unknown_target"))
