@@ -85,24 +85,36 @@ class LinkModel:
         return spark.createDataFrame([row], schema)
 
 
-def training_rows(features: DataFrame, label_col: str = "label", feature_cols=FEATURES,
-                  null_labels: str = "drop") -> DataFrame:
-    """Rows usable for training: a non-null label and all features non-null.
+def _usable(label_col: str, feature_cols) -> "F.Column":
+    cond = F.col(label_col).isNotNull()
+    for c in feature_cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
-    Rows with a null label are rejected: left out with ``null_labels="drop"``
-    (logged), or an error with ``"error"``.
-    """
+
+def _checked_rows(features: DataFrame, label_col: str, feature_cols, null_labels: str) -> tuple[DataFrame, int]:
+    """Usable rows and their count; null labels are counted in the same pass and rejected."""
     if null_labels not in ("drop", "error"):
         raise ValueError("null_labels must be 'drop' or 'error'")
-    nulls = features.where(F.col(label_col).isNull()).count()
+    usable = _usable(label_col, feature_cols)
+    counts = features.agg(F.sum(F.col(label_col).isNull().cast("long")).alias("nulls"),
+                          F.sum(usable.cast("long")).alias("usable")).collect()[0]
+    nulls, n_usable = int(counts["nulls"] or 0), int(counts["usable"] or 0)
     if nulls and null_labels == "error":
         raise NullLabelError(f"{nulls} training pairs carry a null label")
     if nulls:
         log.warning("left %d training pairs with a null label out of training", nulls)
-    cond = F.col(label_col).isNotNull()
-    for c in feature_cols:
-        cond = cond & F.col(c).isNotNull()
-    return features.where(cond)
+    return features.where(usable), n_usable
+
+
+def training_rows(features: DataFrame, label_col: str = "label", feature_cols=FEATURES,
+                  null_labels: str = "drop") -> DataFrame:
+    """Rows usable for training: a non-null label and all features non-null.
+
+    Rows with a null label are rejected: left out with ``null_labels="drop"``
+    (logged), or an error with ``"error"``.
+    """
+    return _checked_rows(features, label_col, feature_cols, null_labels)[0]
 
 
 def fit_link_model(features: DataFrame, label_col: str = "label", feature_cols=FEATURES,
@@ -121,7 +133,7 @@ def fit_link_model(features: DataFrame, label_col: str = "label", feature_cols=F
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 
-    rows = training_rows(features, label_col, feature_cols, null_labels)
+    rows, n_train = _checked_rows(features, label_col, feature_cols, null_labels)
     data = rows.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in feature_cols])).alias("features"),
                        F.col(label_col).cast("double").alias("label"))
     lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net, tol=tol,
@@ -130,7 +142,6 @@ def fit_link_model(features: DataFrame, label_col: str = "label", feature_cols=F
     # storage (recomputed from lineage if an executor is lost) for the fit.
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_train = data.count()
         fitted = lr.fit(data)
     finally:
         data.unpersist()
