@@ -1,20 +1,22 @@
 """Ingest jobs for delivered node-information and pair files.
 
-Each ingest writes its valid rows as a table and its invalid lines, with the
-reason, to a quarantine table, both under a fresh folder of the work folder,
-and returns the valid rows as written.
+Each ingest parses its lines once and writes one table partitioned by status:
+the ``status=valid`` folder is the table of typed rows and the ``status=reject``
+folder the quarantine (raw line and reason), under a fresh folder of the work
+folder. The jobs return the rows as written.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkwise.session import new_output_path
-from linkwise.sources.lines import parse_node_lines, parse_pair_lines, rejects, valid_nodes
-from linkwise.sources.sinks import write_table
+from linkwise.sources.lines import NODE_COLUMNS, parse_node_lines, parse_pair_lines, rejects
 from linkwise.sources.tables import read_table
 
 # Whitespace of any Unicode kind, for the reference SQL (RE2 syntax).
@@ -68,47 +70,76 @@ UNION ALL SELECT file, line_no, line, reason FROM ({GROUND_TRUTH_LINES_SQL}) c W
 
 @dataclass
 class Ingested:
-    """Where an ingest wrote its valid rows and its quarantine."""
+    """Where an ingest wrote its valid rows and its quarantine, with their columns."""
 
     valid_path: str
     quarantine_path: str
+    valid_schema: T.StructType
+
+    def valid(self, spark: SparkSession) -> DataFrame:
+        return _read_part(spark, self.valid_path, self.valid_schema)
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        return _read_part(spark, self.quarantine_path, QUARANTINE_SCHEMA)
+
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+])
+
+
+def _read_part(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One status partition of a classified table; empty when no line had that status."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def write_classified(parsed: DataFrame, typed: list[str], output_dir: str) -> Ingested:
+    """Write valid and rejected lines in one pass, as the two ``status`` partitions of one table.
+
+    Valid rows keep their typed columns (the raw line is dropped); rejected rows
+    keep the raw line and the reason. Blank and comment lines are not written.
+    """
+    valid = F.col("status") == "valid"
+    out = parsed.where(F.col("status").isin("valid", "reject")).select(
+        "file", "line_no", *[F.when(valid, F.col(c)).alias(c) for c in typed],
+        F.when(~valid, F.col("line")).alias("line"), "reason", "status")
+    out.write.mode("errorifexists").partitionBy("status").parquet(output_dir)
+    schema = T.StructType([f for f in out.schema.fields if f.name not in ("line", "reason", "status")])
+    return Ingested(f"{output_dir}/status=valid", f"{output_dir}/status=reject", schema)
 
 
 def ingest_node_lines(lines: DataFrame, output_dir: str) -> Ingested:
-    """Parse node-information lines; write valid papers and quarantined lines under ``output_dir``."""
-    parsed = parse_node_lines(lines)
-    out = Ingested(f"{output_dir}/papers", f"{output_dir}/quarantine")
-    write_table(valid_nodes(parsed), out.valid_path)
-    write_table(rejects(parsed), out.quarantine_path)
-    return out
+    """Parse node-information lines once; write valid papers and quarantined lines under ``output_dir``."""
+    return write_classified(parse_node_lines(lines), list(NODE_COLUMNS), output_dir)
 
 
 def ingest_pair_lines(lines: DataFrame, kind: str, output_dir: str, sep: str | None = None,
                       comment: str | None = None) -> Ingested:
-    """Parse one kind of pair file; write valid pairs and quarantined lines under ``output_dir``."""
+    """Parse one kind of pair file once; write valid pairs and quarantined lines under ``output_dir``."""
     parsed = parse_pair_lines(lines, kind, sep, comment)
-    valid = parsed.where(F.col("status") == "valid")
     if kind == "ground_truth":
-        valid = valid.select("file", "line_no", F.col("id1").alias("citing_id"), F.col("id2").alias("cited_id"))
+        parsed = parsed.withColumnsRenamed({"id1": "citing_id", "id2": "cited_id"})
+        typed = ["citing_id", "cited_id"]
     else:
-        valid = valid.select("file", "line_no", F.col("id1").alias("source_id"), F.col("id2").alias("target_id"),
-                             "label")
-    out = Ingested(f"{output_dir}/{kind}", f"{output_dir}/{kind}_quarantine")
-    write_table(valid, out.valid_path)
-    write_table(rejects(parsed), out.quarantine_path)
-    return out
+        parsed = parsed.withColumnsRenamed({"id1": "source_id", "id2": "target_id"})
+        typed = ["source_id", "target_id", "label"]
+    return write_classified(parsed, typed, f"{output_dir}/{kind}")
 
 
 def ingest_node_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed paper rows from delivered node-information lines (invalid lines go to quarantine)."""
     out = ingest_node_lines(read_table(spark, tables_dir, "node_lines"), new_output_path(spark, "node-ingest"))
-    return spark.read.parquet(out.valid_path)
+    return out.valid(spark)
 
 
 def node_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The node-information lines the ingest sets aside, with the reason for each."""
     out = ingest_node_lines(read_table(spark, tables_dir, "node_lines"), new_output_path(spark, "node-ingest"))
-    return spark.read.parquet(out.quarantine_path)
+    return out.quarantine(spark)
 
 
 def _pairs(spark: SparkSession, tables_dir: str, kind: str) -> Ingested:
@@ -118,17 +149,17 @@ def _pairs(spark: SparkSession, tables_dir: str, kind: str) -> Ingested:
 
 def ingest_labelled_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed labelled pairs from delivered training-pair lines."""
-    return spark.read.parquet(_pairs(spark, tables_dir, "training").valid_path)
+    return _pairs(spark, tables_dir, "training").valid(spark)
 
 
 def ingest_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed candidate pairs (optional label) from delivered testing-pair lines."""
-    return spark.read.parquet(_pairs(spark, tables_dir, "testing").valid_path)
+    return _pairs(spark, tables_dir, "testing").valid(spark)
 
 
 def ingest_ground_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed citation rows from delivered ground-truth edge lists, comments skipped."""
-    return spark.read.parquet(_pairs(spark, tables_dir, "ground_truth").valid_path)
+    return _pairs(spark, tables_dir, "ground_truth").valid(spark)
 
 
 def pair_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,9 +22,9 @@ from linkwise.operators.vocabulary import term_items
 from linkwise.plans.features import shared_vectors
 from linkwise.plans.scoring import STORED_MODEL
 from linkwise.session import materialize, new_output_path
-from linkwise.sources.lines import parse_node_lines, rejects, valid_nodes
+from linkwise.sources.lines import NODE_COLUMNS, parse_node_lines, valid_nodes
 from linkwise.sources.tables import read_stream_table, read_table
-from linkwise.streaming.runner import read_batches, run_to_completion, write_batch
+from linkwise.streaming.runner import batch_path, read_batches, run_to_completion, write_batch
 
 NODE_ROWS = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -60,12 +60,34 @@ TERM_ROWS = T.StructType([
 def stream_ingest_node_lines(lines: DataFrame, folder: str) -> None:
     """Parse streamed node lines; append valid papers and quarantined lines, batch by batch."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.transform(parse_node_lines)
-        write_batch(valid_nodes(parsed), f"{folder}/papers", batch_id)
-        write_batch(rejects(parsed), f"{folder}/quarantine", batch_id)
+        # Each micro-batch is parsed once; valid rows and rejects are the two
+        # status partitions of the batch's folder.
+        parsed = parse_node_lines(batch)
+        valid = F.col("status") == "valid"
+        out = parsed.where(F.col("status").isin("valid", "reject")).select(
+            "file", "line_no", *[F.when(valid, F.col(c)).alias(c) for c in NODE_COLUMNS],
+            F.when(~valid, F.col("line")).alias("line"), "reason", "status")
+        out.write.mode("overwrite").partitionBy("status").parquet(batch_path(f"{folder}/lines", batch_id))
     run_to_completion(lines, process, f"{folder}/checkpoint")
 
 
+def ingested_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid paper rows written so far by :func:`stream_ingest_node_lines`."""
+    return _status_rows(spark, folder, "valid").select(*NODE_ROWS.fieldNames())
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected lines (with reasons) written so far by :func:`stream_ingest_node_lines`."""
+    return _status_rows(spark, folder, "reject").select(*REJECT_ROWS.fieldNames())
+
+
+def _status_rows(spark: SparkSession, folder: str, status: str) -> DataFrame:
+    full = T.StructType(list(NODE_ROWS.fields) + [T.StructField("line", T.StringType()),
+                                                 T.StructField("reason", T.StringType()),
+                                                 T.StructField("status", T.StringType())])
+    return read_batches(spark, f"{folder}/lines", full).where(F.col("status") == status)
+
+
 def stream_vocabulary_counts(lines: DataFrame, folder: str) -> None:
     """Running abstract term counts over streamed node lines, kept in checkpointed state.
 
@@ -145,7 +167,7 @@ def stream_ingest_node_file_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Ingest node lines arriving as a stream; the valid paper rows after all input."""
     folder = new_output_path(spark, "stream-node-ingest")
     stream_ingest_node_lines(read_stream_table(spark, tables_dir, "node_lines"), folder)
-    return read_batches(spark, f"{folder}/papers", NODE_ROWS)
+    return ingested_papers(spark, folder)
 
 
 def stream_vocabulary_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
