@@ -68,6 +68,38 @@ UNION ALL SELECT file, line_no, line, reason FROM ({GROUND_TRUTH_LINES_SQL}) c W
 """
 
 
+def _trimmed(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _integer(x: str, type_: str) -> str:
+    return f"TRY_CAST(CASE WHEN regexp_full_match({_trimmed(x)}, '[+-]?[0-9]+') THEN {_trimmed(x)} END AS {type_})"
+
+
+# Node lines split at ';' outside double quotes (a field is a run of quoted
+# strings and other characters), quotes removed from quoted fields, then
+# classified as valid or rejected with the first reason that applies.
+NODE_LINES_SQL = f"""
+WITH l AS (SELECT file, line_no, line, regexp_replace(line, '\r$', '') AS t FROM node_lines),
+f AS (SELECT *, list_transform(regexp_extract_all(t || ';', '((?:"(?:[^"]|"")*"|[^;"])*);', 1),
+                   lambda x: CASE WHEN regexp_full_match(x, '".*"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS p
+      FROM l WHERE NOT regexp_full_match(t, '{_WS}*')),
+v AS (SELECT file, line_no, line, p, len(p) AS n, {_integer('p[1]', 'BIGINT')} AS paper_id,
+             {_integer('p[2]', 'INTEGER')} AS year FROM f)
+SELECT file, line_no, line, paper_id, year, nullif(p[3], '') AS title, nullif(p[4], '') AS authors,
+       nullif(p[5], '') AS journal, nullif(p[6], '') AS abstract,
+       CASE WHEN n <> 6 THEN 'field_count' WHEN paper_id IS NULL THEN 'bad_id'
+            WHEN year IS NULL THEN 'bad_year' END AS reason
+FROM v
+"""
+INGEST_NODE_FILE_SQL = f"""
+SELECT file, line_no, paper_id, year, title, authors, journal, abstract FROM ({NODE_LINES_SQL}) x WHERE reason IS NULL
+"""
+NODE_FILE_REJECTS_SQL = f"""
+SELECT file, line_no, line, reason FROM ({NODE_LINES_SQL}) x WHERE reason IS NOT NULL
+"""
+
+
 @dataclass
 class Ingested:
     """Where an ingest wrote its valid rows and its quarantine, with their columns."""

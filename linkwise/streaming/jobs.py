@@ -20,6 +20,8 @@ from linkwise.operators.features import features_from_vectors, pair_hot_keys
 from linkwise.operators.model import LinkModel
 from linkwise.operators.vocabulary import term_items
 from linkwise.plans.features import shared_vectors
+from linkwise.plans.ingest import INGEST_NODE_FILE_SQL
+from linkwise.plans.text import tokens_sql
 from linkwise.plans.scoring import STORED_MODEL
 from linkwise.session import materialize, new_output_path
 from linkwise.sources.lines import NODE_COLUMNS, parse_node_lines, valid_nodes
@@ -55,6 +57,15 @@ TERM_ROWS = T.StructType([
 ])
 
 
+# Abstract term counts over the valid node lines, each line one document.
+STREAM_VOCABULARY_COUNTS_SQL = f"""
+WITH d AS (SELECT file, line_no, abstract FROM ({INGEST_NODE_FILE_SQL}) v),
+occ AS (SELECT file, line_no, unnest({tokens_sql('abstract')}) AS term FROM d)
+SELECT term, count(*)::BIGINT AS term_count, count(DISTINCT (file, line_no))::BIGINT AS doc_freq
+FROM occ GROUP BY term
+"""
+
+
 # ---- node-information lines -------------------------------------------------------------
 
 def stream_ingest_node_lines(lines: DataFrame, folder: str) -> None:
