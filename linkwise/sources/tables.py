@@ -65,10 +65,14 @@ def spread(df: DataFrame) -> DataFrame:
     task, which would then tokenize every paper alone. Large tables already scan
     as many splits and are left untouched (no extra shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context (Spark Connect)
+        # leave the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
