@@ -7,7 +7,6 @@ the tables registered as views; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,6 @@ from linkwise.operators.sketches import distinct_terms_estimate, frequent_terms
 from linkwise.operators.topk import collect_bounded
 from linkwise.operators.vectors import count_vectors_long, drop_empty_vectors, paper_vectors
 from linkwise.operators.vocabulary import fit_vocabularies, term_statistics as _term_statistics, vocabulary_of
-from linkwise.session import materialize
 from linkwise.sources.tables import read_table
 
 MIN_DF = 10
@@ -138,42 +136,27 @@ def abstract_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary_of(vocab, "abstract")
 
 
-def _tokenized(papers: DataFrame, fields=("title", "abstract")) -> DataFrame:
-    """Papers with one token-array column per field, held (spilling to disk) for reuse."""
-    return papers.select("paper_id", *[tokenize(f).alias(f"{f}_tokens") for f in fields]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-
-
 def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw term counts of each paper's title and abstract over the shared vocabularies.
 
-    Papers are tokenized once for both the vocabulary fit and the counting; the
-    counts are written once and the held tokens released.
+    The result is the job's own output, so it stays a lazy plan: papers are
+    tokenized once for the vocabulary fit and once more while counting, rather
+    than writing and re-reading an output-sized table.
     """
-    tokenized = _tokenized(_papers(spark, tables_dir))
-    try:
-        cols = {f: F.col(f"{f}_tokens") for f in ("title", "abstract")}
-        vocab = fit_vocabularies(tokenized, MIN_DF, VOCAB_SIZE, tokens=cols)
-        counts = count_vectors_long(tokenized, vocab, tokens=cols).select(
-            "paper_id", "field", F.col("idx").cast("int"), F.col("n").cast("bigint"))
-        return materialize(counts, "count-vectors")
-    finally:
-        tokenized.unpersist()
+    papers = _papers(spark, tables_dir)
+    vocab = fit_vocabularies(papers, MIN_DF, VOCAB_SIZE)
+    return count_vectors_long(papers, vocab).select("paper_id", "field", F.col("idx").cast("int"),
+                                                     F.col("n").cast("bigint"))
 
 
 def nonempty_title_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Papers whose title count vector has at least one non-zero entry."""
-    tokenized = _tokenized(_papers(spark, tables_dir), ("title",))
-    try:
-        cols = {"title": F.col("title_tokens")}
-        vocab = fit_vocabularies(tokenized, MIN_DF, VOCAB_SIZE, fields=("title",), tokens=cols)
-        vectors = paper_vectors(tokenized, vocab, fields=("title",), keep=(), tokens=cols)
-        out = (drop_empty_vectors(vectors, "title_vec")
-               .select("paper_id", vector_terms("title_vec").cast("int").alias("n_terms"),
-                       vector_tokens("title_vec").cast("bigint").alias("n_tokens")))
-        return materialize(out, "title-vectors")
-    finally:
-        tokenized.unpersist()
+    papers = _papers(spark, tables_dir)
+    vocab = fit_vocabularies(papers, MIN_DF, VOCAB_SIZE, fields=("title",))
+    vectors = paper_vectors(papers, vocab, fields=("title",), keep=())
+    return (drop_empty_vectors(vectors, "title_vec")
+            .select("paper_id", vector_terms("title_vec").cast("int").alias("n_terms"),
+                    vector_tokens("title_vec").cast("bigint").alias("n_tokens")))
 
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
