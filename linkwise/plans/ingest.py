@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkwise.session import new_output_path
-from linkwise.sources.lines import NODE_COLUMNS, parse_node_lines, parse_pair_lines, rejects
+from linkwise.sources.lines import NODE_COLUMNS, parse_all_pair_lines, parse_node_lines, parse_pair_lines, rejects
 from linkwise.sources.tables import read_table
 
 # Whitespace of any Unicode kind, for the reference SQL (RE2 syntax).
@@ -196,6 +196,4 @@ def ingest_ground_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The invalid lines of all delivered pair files, with the reason for each."""
-    lines = read_table(spark, tables_dir, "pair_lines")
-    parts = [rejects(parse_pair_lines(lines, kind)) for kind in ("training", "testing", "ground_truth")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rejects(parse_all_pair_lines(read_table(spark, tables_dir, "pair_lines")))
