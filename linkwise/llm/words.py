@@ -114,6 +114,18 @@ class Batch:
         return at, h[at]
 
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text of every line; an empty text has one empty line."""
+        end = np.flatnonzero(self.buf == 10)
+        start = np.append(0, end[:-1] + 1)
+        return start, end, np.searchsorted(self.text_end, start, "right")
+
+    def count(self, marked: np.ndarray) -> np.ndarray:
+        """Bytes of each text that are ``marked``."""
+        sums = np.append(0, np.cumsum(marked))
+        return sums[self.text_end] - sums[self.text_start]
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 of every text; null becomes empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
