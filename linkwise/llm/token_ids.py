@@ -2,25 +2,34 @@
 
 A pair of bytes that never occurs inside any token of the vocabulary can't be merged across. Where
 such a pair also ends a word for the tokenizer, the text is cut. What lies between cuts is encoded
-on its own, once for all its occurrences in a task's memory, and the results are joined.
+on its own, once for as long as a process remembers it, and the results are joined.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import re
+import sys
+from array import array
 from collections.abc import Iterator
+from itertools import pairwise
+from types import ModuleType
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from linkwise.llm.words import LOWER, SPACE, Kept, chunks, text_bytes
+from linkwise.llm.words import LOWER, SPACE, chunks, span_hashes, text_bytes
 
-#: Fragments kept encoded in a task; beyond it the task starts anew, so memory stays bounded.
-MOST_KEPT = 150_000
-
-_encoded = Kept()
+#: Fragments that a process remembers; beyond it the process starts anew, so memory is bounded.
+MOST_KEPT = 1_000_000
+#: Latin letters that are one word together, with nothing to normalize but case.
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Byte-level vocabularies write bytes without a visible Latin-1 sign as the code points from 256 on, in order.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def cut_table(tokenizer_json: str) -> np.ndarray:
@@ -45,19 +54,87 @@ def cut_table(tokenizer_json: str) -> np.ndarray:
     return cut & ~inside[LOWER[:, None], LOWER[None, :]]
 
 
-def fragments(texts: list[bytes], cut: np.ndarray) -> Iterator[list[bytes]]:
-    """Every text's fragments between cuts, without those of white space only."""
-    for a, b in chunks(texts):
-        data = b"\n".join(texts[a:b]) + b"\n"
-        buf = np.frombuffer(data, np.uint8)
-        at = np.append(0, np.flatnonzero(cut[buf[:-1], buf[1:]]) + 1)
-        end = np.append(at[1:], len(buf))
-        word = ~SPACE[buf[at]]
-        at, end = at[word], end[word]
-        edges = np.searchsorted(at, np.cumsum([0, *(len(t) + 1 for t in texts[a:b])])).tolist()
-        parts = [data[i:j] for i, j in zip(at.tolist(), end.tolist(), strict=True)]
-        for i, j in zip(edges[:-1], edges[1:], strict=True):
-            yield parts[i:j]
+def fragments(buf: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of everything between cuts, without white space."""
+    word = ~SPACE[buf]
+    free = cut[buf[:-1], buf[1:]] | (word[1:] != word[:-1])
+    return np.flatnonzero(word & np.append(True, free)), np.flatnonzero(word & np.append(free, True)) + 1
+
+
+class Pool:
+    """Pieces of an array, laid end to end and fetched by number."""
+
+    def __init__(self, kind: type):
+        self.data, self.at = np.zeros(0, kind), np.zeros(1, np.int64)
+
+    def add(self, data: np.ndarray, sizes: list[int]) -> None:
+        self.at = np.append(self.at, self.at[-1] + np.cumsum(sizes, dtype=np.int64))
+        self.data = np.append(self.data, data)
+
+    def fetch(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces one after another, and where each starts, with the end as the last."""
+        sizes = self.at[which + 1] - self.at[which]
+        to = np.append(0, np.cumsum(sizes))
+        return self.data[np.repeat(self.at[which] - to[:-1], sizes) + np.arange(to[-1])], to
+
+
+class Encoder:
+    """Encodes fragments, remembering the ids of those seen by their hash. ``written`` has every id's token and a space."""
+
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.written = Pool(np.uint8)
+        words = [f"{self.tokenizer.id_to_token(i)} ".encode() for i in range(self.tokenizer.get_vocab_size())]
+        self.written.add(np.frombuffer(b"".join(words), np.uint8), [len(w) for w in words])
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids = Pool(np.uint32)
+
+    def encode(self, buf: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Number of every fragment in ``ids``."""
+        which, distinct = pd.factorize(span_hashes(buf, start, end))
+        if len(self.known) > MOST_KEPT:
+            self.forget()
+        distinct = distinct.tolist()
+        new = [i for i, h in enumerate(distinct) if h not in self.known]
+        if new:
+            first = np.zeros(len(distinct), np.int64)
+            first[which[::-1]] = np.arange(len(which))[::-1]
+            self.learn([buf[a:b].tobytes() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
+            self.known.update(zip([distinct[i] for i in new], range(len(self.known), len(self.known) + len(new)), strict=True))
+        return np.array([self.known[h] for h in distinct], np.int64)[which]
+
+    def learn(self, parts: list[bytes]) -> None:
+        words = [part.decode() for part in parts]
+        other = [w for w in words if not PLAIN.fullmatch(w)]
+        other = {w: e.ids for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False), strict=True)}
+        ids, sizes = array("I"), []
+        for word in words:
+            before = len(ids)
+            if word in other:
+                ids.extend(other[word])
+            else:
+                word = word.lower()
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids.extend([t.id for t in self.tokenizer.model.tokenize(word)])
+            sizes.append(len(ids) - before)
+        self.ids.add(np.frombuffer(ids, np.uint32), sizes)
+
+
+def encoder(spec: str) -> Encoder:
+    """The encoder of this Python process. Tasks that follow each other in it find what earlier ones learnt."""
+    home = sys.modules.setdefault("linkwise_encoders", ModuleType("linkwise_encoders")).__dict__
+    key = hashlib.sha256(spec.encode()).hexdigest()
+    if key not in home:
+        home[key] = Encoder(spec)
+    return home[key]
 
 
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,34 +151,25 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     cut = cut_table(spec)
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
-    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        if "tokenizer" not in _encoded:
-            tokenizer = Tokenizer.from_str(shared.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            _encoded.update(tokenizer=tokenizer, known={})
-        tokenizer, known = _encoded["tokenizer"], _encoded["known"]
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = encoder(shared.value)
         for batch in batches:
             texts = text_bytes(batch["text"])
-            done = 0
             for a, b in chunks(texts):
-                parts = list(fragments(texts[a:b], cut))
-                if len(known) > MOST_KEPT:
-                    known.clear()
-                new = list({p for text in parts for p in text}.difference(known))
-                for part, e in zip(new, tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False), strict=True):
-                    known[part] = np.array(e.ids, "<u4").tobytes(), " ".join(e.tokens).encode()
-                pairs = [[known[p] for p in text] for text in parts]
-                ids = [b"".join([x[0] for x in text]) for text in pairs]
-                decoded = [b" ".join([x[1] for x in text if x[1]]) for text in pairs]
-                yield pa.RecordBatch.from_arrays([batch["id"].slice(done, b - a), pa.array(ids, pa.binary()),
+                buf = np.frombuffer(b"\n".join(texts[a:b]) + b"\n", np.uint8)
+                start, end = fragments(buf, cut)
+                which = known.encode(buf, start, end)
+                edge = np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in texts[a:b])]))
+                ids, at = known.ids.fetch(which)
+                edge = at[edge]
+                words, at = known.written.fetch(ids)
+                ids = [ids[i:j].tobytes() for i, j in pairwise(edge.tolist())]
+                decoded = [words[i:max(i, j - 1)].tobytes() for i, j in pairwise(at[edge].tolist())]
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(a, b - a), pa.array(ids, pa.binary()),
                                                   pa.array(decoded, pa.binary()).cast(pa.string())], ["id", "ids", "decoded"])
-                done += b - a
 
     rows = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text")
-    return rows.mapInArrow(batches_of, f"id {dict(rows.dtypes)['id']}, ids binary, decoded string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(encoded, f"id {dict(rows.dtypes)['id']}, ids binary, decoded string").withColumnRenamed("id", id_col)
 
 
 def token_digest(docs: DataFrame, tokenizer_file: str) -> DataFrame:
