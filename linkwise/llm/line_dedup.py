@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkwise.llm.components import cut
 from linkwise.llm.words import Batch, chunks, span_hashes, text_bytes
@@ -132,7 +133,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                         "n_dropped": pa.array(n_dropped, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = joined.drop("__keep").schema.add("n_lines", "long").add("n_dropped", "long")
+    schema = T.StructType([*joined.drop("__keep").schema]).add("n_lines", "long").add("n_dropped", "long")
     return joined.mapInArrow(rebuild, schema)
 
 

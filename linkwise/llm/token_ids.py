@@ -137,10 +137,10 @@ def encoder(spec: str) -> Encoder:
     return home[key]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True) -> DataFrame:
     """Token ids of every text, and the text they decode to, as the tokenizers library gives them.
 
-    Returns one row per input row: the id, ``ids`` (32-bit little-endian, one after another) and ``decoded``. Special
+    Returns one row per input row: the id, ``ids`` (32-bit little-endian, one after another) and ``decoded``, which is null without ``decode``. Special
     tokens are only those written in a text. The vocabulary must be a BPE with word ends that drops white space.
 
     A null, empty or blank text has no ids and decodes to an empty text. Ids may be null or repeat; an empty table
@@ -162,9 +162,11 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                 edge = np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in texts[a:b])]))
                 ids, at = known.ids.fetch(which)
                 edge = at[edge]
-                words, at = known.written.fetch(ids)
+                decoded = [None] * (b - a)
+                if decode:
+                    words, at = known.written.fetch(ids)
+                    decoded = [words[i:max(i, j - 1)].tobytes() for i, j in pairwise(at[edge].tolist())]
                 ids = [ids[i:j].tobytes() for i, j in pairwise(edge.tolist())]
-                decoded = [words[i:max(i, j - 1)].tobytes() for i, j in pairwise(at[edge].tolist())]
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(a, b - a), pa.array(ids, pa.binary()),
                                                   pa.array(decoded, pa.binary()).cast(pa.string())], ["id", "ids", "decoded"])
 
