@@ -58,7 +58,7 @@ JOBS = {
     "ground_truth_accuracy": scoring.ground_truth_accuracy,
     "approx_score_quantiles": scoring.approx_score_quantiles,
     "write_predictions": scoring.write_predictions,
-    "write_predictions_single_file": scoring.write_single_column_predictions,
+    "write_predictions_only": scoring.write_single_column_predictions,
     "fit_link_model": training.fit_link_model,
     "fit_link_model_ten_iterations": training.fit_link_model_ten_iterations,
     "predict_links": training.predict_links,

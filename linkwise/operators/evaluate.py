@@ -124,9 +124,9 @@ def pr_auc(curve: DataFrame) -> DataFrame:
     """
     tp, fp = F.col("tp"), F.col("fp")
     prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")
-    recall = tp / F.col("n_pos")
+    recall = F.try_divide(tp, "n_pos")  # null without positives
     precision = tp / (tp + fp)
-    prev_recall = prev_tp / F.col("n_pos")
+    prev_recall = F.try_divide(prev_tp, "n_pos")
     prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
     area = (recall - prev_recall) * (precision + prev_precision) / 2.0
     agg = curve.agg(F.count(F.lit(1)).alias("points"), F.sum(area).alias("a"), F.max("n_pos").alias("n_pos"))

@@ -1,29 +1,18 @@
 """Bounded-memory summaries: distinct-term estimates, frequent terms, score quantiles.
 
 * Distinct terms use Spark's HyperLogLog++ aggregate, merged map-side.
-* Frequent terms use Misra-Gries summaries: each task keeps at most ``k``
-  counters over its own tokens, the summaries are merged by summing counters
-  and cutting back to ``k`` again, and every cut is remembered so that each
-  reported count is an upper bound exceeding the exact count by at most
-  ``total / (k + 1)``. Only ``k`` counters per task cross the network.
+* Frequent terms use Spark's ``approx_top_k`` summary, merged map-side.
 * Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary).
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwise.functions.text import tokenize
-from linkwise.operators.topk import collect_bounded
-from linkwise.session import materialize
 
 
 def distinct_terms_estimate(papers: DataFrame, fields: Sequence[str] = ("title", "abstract"),
@@ -37,79 +26,21 @@ def distinct_terms_estimate(papers: DataFrame, fields: Sequence[str] = ("title",
         "field", F.coalesce(F.col("distinct_terms"), F.lit(0.0)).alias("distinct_terms"))
 
 
-# The per-task summary code is shipped to Python workers by value, so workers
-# need only pyarrow, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = "term string, count bigint, kind int"
-_COUNTER, _CUT, _TOTAL = 0, 1, 2
-
-
-def _cut(counts: dict, k: int) -> int:
-    """Misra-Gries reduction of a counter dict to at most ``k`` entries; returns the amount cut."""
-    if len(counts) <= k:
-        return 0
-    ordered = sorted(counts.values(), reverse=True)
-    cut = ordered[k]
-    for term in [t for t, c in counts.items() if c <= cut]:
-        del counts[term]
-    for term in counts:
-        counts[term] -= cut
-    return cut
-
-
-def _summaries(k: int, tokens_col: str):
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict = {}
-        cut_total = 0
-        seen = 0
-        for batch in batches:
-            flat = pc.list_flatten(batch.column(tokens_col))
-            seen += len(flat)
-            if len(flat) == 0:
-                continue
-            vc = pc.value_counts(flat)
-            for term, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                counts[term] = counts.get(term, 0) + n
-            cut_total += _cut(counts, k)
-        terms = list(counts) + [None, None]
-        values = list(counts.values()) + [cut_total, seen]
-        kinds = [_COUNTER] * len(counts) + [_CUT, _TOTAL]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(terms, pa.string()), pa.array(values, pa.int64()), pa.array(kinds, pa.int32())],
-            names=["term", "count", "kind"])
-    return summarize
-
-
-def frequent_terms(df: DataFrame, tokens_col: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Terms of an array column whose count may reach ``support`` of all tokens.
-
-    Returns ``term, est_count`` where ``est_count`` lies between the exact count
-    and the exact count plus ``error`` times the number of tokens. Every term at
-    or above ``support`` is returned; none below ``support - error`` is.
+# What the summary follows at once; Spark keeps up to three quarters as many terms exactly.
+TRACKED_TERMS = 10_000
+
+
+def frequent_terms(df: DataFrame, term_col: str, support: float = 0.001) -> DataFrame:
+    """Terms that hold at least ``support`` of all rows, with counts that may be a little too high.
+
+    Spark's mergeable frequent-items summary overstates a count by a few ten-thousandths of all
+    rows at most, and never understates it.
     """
-    if not 0 < error < support:
-        raise ValueError("need 0 < error < support")
-    k = math.ceil(1.0 / error)
-    # Per-task summaries are small (k + 2 rows per task); writing them once to
-    # the shared folder lets the merge steps reuse them without recounting.
-    parts = materialize(df.select(tokens_col).mapInArrow(_summaries(k, tokens_col), _SUMMARY_SCHEMA), "summaries")
-    merged = (parts.where(F.col("kind") == _COUNTER).groupBy("term")
-              .agg(F.sum("count").cast("bigint").alias("count")))
-    sums = parts.where(F.col("kind") != _COUNTER).groupBy().agg(
-        F.sum(F.when(F.col("kind") == _CUT, F.col("count"))).alias("cut"),
-        F.sum(F.when(F.col("kind") == _TOTAL, F.col("count"))).alias("total")).collect()[0]
-    total = int(sums["total"] or 0)
-    if total == 0:
-        return df.sparkSession.createDataFrame([], "term string, est_count bigint")
-    top = collect_bounded(merged.orderBy(F.col("count").desc()).limit(k + 1).select("count"), k + 1,
-                          "merged frequent-term counters")
-    final_cut = int(top[k]["count"]) if len(top) > k else 0
-    slack = int(sums["cut"] or 0) + final_cut
-    threshold = support * total
-    return (merged.where(F.col("count") > final_cut)
-            .select("term", (F.col("count") - final_cut + slack).cast("bigint").alias("est_count"))
-            .where(F.col("est_count") >= F.lit(threshold)))
+    most = int(2 / support)
+    top = df.where(F.col(term_col).isNotNull()).agg(
+        F.expr(f"approx_top_k({term_col}, {most}, {max(TRACKED_TERMS, most)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return top.select("total", F.inline("top")).where(F.col("count") >= support * F.col("total")).select(
+        F.col("item").alias("term"), F.col("count").alias("est_count"))
 
 
 QUANTILES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)

@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkwise.operators.topk import collect_bounded
 from linkwise.operators.vocabulary import FIELDS, SIDES, token_columns
 
+# Vocabularies are small by definition; a longer one isn't meant to be held whole.
+MAX_TERMS = 1_000_000
+
 
 def _tokens_by_field(papers: DataFrame, id_col: str, fields: Sequence[str],
                      tokens: Mapping[str, Column] | None = None) -> DataFrame:
@@ -44,39 +49,34 @@ def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
     """One row per paper: ``id, *keep, <field>_vec`` with ``map<int, int>`` count vectors.
 
     Every paper is present; a paper without vocabulary terms in a field gets an
-    empty map. ``id_col`` must be unique and ``keep`` columns depend on it only.
-    Tokens are mapped to indices by a broadcast join inside the scan stage; only
-    in-vocabulary tokens, plus one marker row per paper and field (so papers
-    without any vocabulary term survive), cross the single shuffle by paper.
-    Both aggregation levels reuse that partitioning, so there is no join back
-    to the paper table. ``tokens`` maps each field to a ready token-array column
-    (the tokenizer over the text column by default).
+    empty map. MLlib counts each row's terms where the row is, so nothing is
+    shuffled. The vocabulary (``vocab_size`` terms a field and side, indices from 0
+    without gaps) goes to the tasks. ``tokens`` maps each field to a ready
+    token-array column (the tokenizer over the text column by default).
 
     When ``vocab`` has a ``side`` column (per-side vocabularies), every side's
     vectors are built in the same pass, as ``<side>_<field>_vec``.
     """
     cols = dict(tokens) if tokens is not None else token_columns(fields)
     sides = list(SIDES) if "side" in vocab.columns else [None]
-    vocab_cols = ["field", "term", "idx"] + (["side"] if sides != [None] else [])
-    per_field = F.array(*[F.struct(F.lit(f).alias("field"), cols[f].alias("tokens")) for f in fields])
-    marker = F.array(F.lit(None).cast("string"))
-    terms = (papers.select(id_col, *keep, F.inline(per_field))
-             .select(id_col, *keep, "field", F.explode(F.concat(marker, F.col("tokens"))).alias("term")))
-    indexed = (terms.join(F.broadcast(vocab.select(*vocab_cols)), ["field", "term"], "left")
-               .where(F.col("idx").isNotNull() | F.col("term").isNull())
-               .repartition(id_col))
-    side_key = ["side"] if sides != [None] else []
-    counts = indexed.groupBy(id_col, *keep, *side_key, "field", "idx").agg(F.count(F.lit(1)).alias("n"))
+    side = F.col("side") if "side" in vocab.columns else F.lit(None).cast("string")
+    terms: dict[tuple, list[str]] = {}
+    for row in sorted(collect_bounded(vocab.select(side.alias("side"), "field", "idx", "term"), MAX_TERMS, "vocabulary"),
+                      key=lambda r: r["idx"]):
+        terms.setdefault((row["side"], row["field"]), []).append(row["term"])
+    none = F.array().cast("array<string>")
+    out = papers.select(id_col, *keep, *[F.coalesce(cols[f], none).alias(f"__{f}") for f in fields])
     maps = []
-    for side in sides:
+    for s in sides:
         for f in fields:
-            cond = (F.col("field") == f) & F.col("idx").isNotNull()
-            if side is not None:
-                cond = cond & (F.col("side") == side)
-            name = f"{f}_vec" if side is None else f"{side}_{f}_vec"
-            entries = F.collect_list(F.when(cond, F.struct(F.col("idx"), F.col("n"))))
-            maps.append(F.map_from_entries(entries).cast("map<int,int>").alias(name))
-    return counts.groupBy(id_col, *keep).agg(*maps)
+            name = f"{f}_vec" if s is None else f"{s}_{f}_vec"
+            if (s, f) not in terms:
+                maps.append(F.map_from_arrays(F.array(), F.array()).cast("map<int,int>").alias(name))
+                continue
+            out = CountVectorizerModel.from_vocabulary(terms[s, f], f"__{f}", f"__{name}").transform(out)
+            vector = F.unwrap_udt(f"__{name}")
+            maps.append(F.map_from_arrays(vector["indices"], vector["values"].cast("array<int>")).alias(name))
+    return out.select(id_col, *keep, *maps)
 
 
 def drop_empty_vectors(df: DataFrame, vector_col: str) -> DataFrame:

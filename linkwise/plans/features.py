@@ -216,6 +216,9 @@ def penalty_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in FEATURES:
         rows = rows.where(F.col(c).isNotNull())
     long = rows.unpivot(["label"], [F.col(c).cast("double").alias(c) for c in FEATURES], "feature", "v")
+    # A row without values for each feature changes no measure, and keeps the feature in the report if no pair is usable.
+    none = long.sparkSession.createDataFrame([(None, c, None) for c in FEATURES], long.schema)
+    long = long.unionByName(none)
     y = F.col("label").cast("double")
     stats = long.groupBy("feature").agg(
         F.corr("v", y).alias("corr"), F.stddev_pop(y).alias("label_sd"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,8 +80,8 @@ def _integer(x: str, type_: str) -> str:
 # classified as valid or rejected with the first reason that applies.
 NODE_LINES_SQL = f"""
 WITH l AS (SELECT file, line_no, line, regexp_replace(line, '\r$', '') AS t FROM node_lines),
-f AS (SELECT *, list_transform(regexp_extract_all(t || ';', '((?:"(?:[^"]|"")*"|[^;"])*);', 1),
-                   lambda x: CASE WHEN regexp_full_match(x, '".*"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS p
+f AS (SELECT *, list_transform(regexp_extract_all(t || ';', '("(?:[^"]|"")*"|[^;]*);', 1),
+                   lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS p
       FROM l WHERE NOT regexp_full_match(t, '{_WS}*')),
 v AS (SELECT file, line_no, line, p, len(p) AS n, {_integer('p[1]', 'BIGINT')} AS paper_id,
              {_integer('p[2]', 'INTEGER')} AS year FROM f)
@@ -104,15 +103,14 @@ SELECT file, line_no, line, reason FROM ({NODE_LINES_SQL}) x WHERE reason IS NOT
 class Ingested:
     """Where an ingest wrote its valid rows and its quarantine, with their columns."""
 
-    valid_path: str
-    quarantine_path: str
+    path: str
     valid_schema: T.StructType
 
     def valid(self, spark: SparkSession) -> DataFrame:
-        return _read_part(spark, self.valid_path, self.valid_schema)
+        return _read_part(spark, self.path, "valid", self.valid_schema)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return _read_part(spark, self.quarantine_path, QUARANTINE_SCHEMA)
+        return _read_part(spark, self.path, "reject", QUARANTINE_SCHEMA)
 
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -121,12 +119,10 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def _read_part(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One status partition of a classified table; empty when no line had that status."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _read_part(spark: SparkSession, path: str, status: str, schema: T.StructType) -> DataFrame:
+    """The rows of one status in a classified table; empty if no line had it. A missing table is an error."""
+    full = T.StructType([*schema, T.StructField("status", T.StringType())])
+    return spark.read.schema(full).parquet(path).where(F.col("status") == status).drop("status")
 
 
 def write_classified(parsed: DataFrame, typed: list[str], output_dir: str) -> Ingested:
@@ -141,7 +137,7 @@ def write_classified(parsed: DataFrame, typed: list[str], output_dir: str) -> In
         F.when(~valid, F.col("line")).alias("line"), "reason", "status")
     out.write.mode("errorifexists").partitionBy("status").parquet(output_dir)
     schema = T.StructType([f for f in out.schema.fields if f.name not in ("line", "reason", "status")])
-    return Ingested(f"{output_dir}/status=valid", f"{output_dir}/status=reject", schema)
+    return Ingested(output_dir, schema)
 
 
 def ingest_node_lines(lines: DataFrame, output_dir: str) -> Ingested:

@@ -16,8 +16,7 @@ from linkwise.operators.model import LinkModel
 from linkwise.operators.sketches import score_quantiles
 from linkwise.operators.features import pair_features as _pair_features, pair_hot_keys
 from linkwise.plans.features import CANDIDATE_PAIR_FEATURES_SQL, PAIR_FEATURES_SQL, shared_features, shared_vectors
-from linkwise.sources.sinks import read_predictions, write_predictions as _write_predictions, \
-    write_predictions_single_file
+from linkwise.sources.sinks import read_predictions, write_predictions as _write_predictions
 from linkwise.session import new_output_path, run_concurrently
 from linkwise.sources.tables import read_table
 
@@ -225,7 +224,7 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_single_column_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the candidate predictions as one headerless single-column file and read it back."""
-    path = new_output_path(spark, "predictions-single")
-    write_predictions_single_file(score_candidates(spark, tables_dir), path)
+    """Write the candidate predictions as headerless single-column files, in parallel, and read them back."""
+    path = new_output_path(spark, "predictions-only")
+    _write_predictions(score_candidates(spark, tables_dir), path, with_ids=False)
     return read_predictions(spark, path, with_ids=False)

@@ -166,6 +166,5 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent abstract terms (support 0.1% of tokens) with counts over by at most 0.05%."""
-    papers = _papers(spark, tables_dir)
-    return frequent_terms(papers.select(tokenize("abstract").alias("tokens")), "tokens",
-                          support=0.001, error=0.0005)
+    terms = _papers(spark, tables_dir).select(F.explode(tokenize("abstract")).alias("term"))
+    return frequent_terms(terms, "term", support=0.001)

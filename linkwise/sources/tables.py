@@ -86,8 +86,9 @@ SPREAD_TABLES = ("papers", "node_lines", "pair_lines")
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream: files that land under ``folder`` matching the table name."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read one table as a stream: the single file of its name, or every file that lands in the folder of its name."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A stream can't start from a file's plain path; a pattern that only this name matches takes both kinds.
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")

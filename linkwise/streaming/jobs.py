@@ -79,7 +79,7 @@ def stream_ingest_node_lines(lines: DataFrame, folder: str) -> None:
             "file", "line_no", *[F.when(valid, F.col(c)).alias(c) for c in NODE_COLUMNS],
             F.when(~valid, F.col("line")).alias("line"), "reason", "status")
         out.write.mode("overwrite").partitionBy("status").parquet(batch_path(f"{folder}/lines", batch_id))
-    run_to_completion(lines, process, f"{folder}/checkpoint")
+    run_to_completion(lines, process, f"{folder}/checkpoint", start=f"{batch_path(f'{folder}/lines', -1)}/status=none")
 
 
 def ingested_papers(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def stream_vocabulary_counts(lines: DataFrame, folder: str) -> None:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{folder}/updates", batch_id)
-    run_to_completion(totals, process, f"{folder}/checkpoint", output_mode="update")
+    run_to_completion(totals, process, f"{folder}/checkpoint", output_mode="update", start=batch_path(f"{folder}/updates", -1))
 
 
 def latest_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,7 @@ def stream_candidate_features(pairs: DataFrame, vectors: DataFrame, folder: str)
         feats = _features(batch, vectors)
         write_batch(feats.select("source_id", "target_id", "abstract_dist", "title_dist", "year_diff"),
                     f"{folder}/features", batch_id)
-    run_to_completion(pairs, process, f"{folder}/checkpoint")
+    run_to_completion(pairs, process, f"{folder}/checkpoint", start=batch_path(f"{folder}/features", -1))
 
 
 def _features(batch: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def stream_score_candidates(pairs: DataFrame, vectors: DataFrame, model: LinkMod
     def process(batch: DataFrame, batch_id: int) -> None:
         scored = model.score(_features(batch, vectors))
         write_batch(scored.select("source_id", "target_id", "score", "prediction"), f"{folder}/scores", batch_id)
-    run_to_completion(pairs, process, f"{folder}/checkpoint")
+    run_to_completion(pairs, process, f"{folder}/checkpoint", start=batch_path(f"{folder}/scores", -1))
 
 
 def stream_accuracy(pairs: DataFrame, vectors: DataFrame, flags: DataFrame, model: LinkModel, folder: str) -> None:
@@ -156,7 +156,7 @@ def stream_accuracy(pairs: DataFrame, vectors: DataFrame, flags: DataFrame, mode
         scored = model.score(_features(batch, vectors))
         part = accuracy(label_pairs(scored, flags=flags)).select("n", "correct", "correct_undirected")
         write_batch(part, f"{folder}/partials", batch_id)
-    run_to_completion(pairs, process, f"{folder}/checkpoint")
+    run_to_completion(pairs, process, f"{folder}/checkpoint", start=batch_path(f"{folder}/partials", -1))
 
 
 def running_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,16 +174,22 @@ def running_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- jobs over a table folder -----------------------------------------------------------
 
-def stream_ingest_node_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest node lines arriving as a stream; the valid paper rows after all input."""
-    folder = new_output_path(spark, "stream-node-ingest")
+def stream_ingest_node_file_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Ingest node lines arriving as a stream; the valid paper rows after all input.
+
+    Called again with the same ``folder``, it takes up new input only; by default every call starts afresh.
+    """
+    folder = folder or new_output_path(spark, "stream-node-ingest")
     stream_ingest_node_lines(read_stream_table(spark, tables_dir, "node_lines"), folder)
     return ingested_papers(spark, folder)
 
 
-def stream_vocabulary_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Abstract term counts kept over streamed node lines; the totals after all input."""
-    folder = new_output_path(spark, "stream-vocabulary")
+def stream_vocabulary_counts_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Abstract term counts kept over streamed node lines; the totals after all input.
+
+    Called again with the same ``folder``, it takes up new input only; by default every call starts afresh.
+    """
+    folder = folder or new_output_path(spark, "stream-vocabulary")
     stream_vocabulary_counts(read_stream_table(spark, tables_dir, "node_lines"), folder)
     return latest_term_counts(spark, folder)
 
@@ -192,24 +198,33 @@ def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_vectors(read_table(spark, tables_dir, "papers"))
 
 
-def stream_candidate_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features of candidate pairs arriving as a stream; all rows after all input."""
-    folder = new_output_path(spark, "stream-features")
+def stream_candidate_features_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Features of candidate pairs arriving as a stream; all rows after all input.
+
+    Called again with the same ``folder``, it takes up new input only; by default every call starts afresh.
+    """
+    folder = folder or new_output_path(spark, "stream-features")
     stream_candidate_features(read_stream_table(spark, tables_dir, "test_pairs"), _vectors(spark, tables_dir), folder)
     return read_batches(spark, f"{folder}/features", FEATURE_ROWS)
 
 
-def stream_score_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidate pairs arriving as a stream, scored by the stored model; all rows after all input."""
-    folder = new_output_path(spark, "stream-scores")
+def stream_score_candidates_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Candidate pairs arriving as a stream, scored by the stored model; all rows after all input.
+
+    Called again with the same ``folder``, it takes up new input only; by default every call starts afresh.
+    """
+    folder = folder or new_output_path(spark, "stream-scores")
     stream_score_candidates(read_stream_table(spark, tables_dir, "test_pairs"), _vectors(spark, tables_dir),
                             STORED_MODEL, folder)
     return read_batches(spark, f"{folder}/scores", SCORE_ROWS)
 
 
-def stream_ground_truth_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running accuracy of streamed candidate predictions; the totals after all input."""
-    folder = new_output_path(spark, "stream-accuracy")
+def stream_ground_truth_accuracy_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Running accuracy of streamed candidate predictions; the totals after all input.
+
+    Called again with the same ``folder``, it takes up new input only; by default every call starts afresh.
+    """
+    folder = folder or new_output_path(spark, "stream-accuracy")
     flags = materialize(edge_flags(read_table(spark, tables_dir, "citations")))
     stream_accuracy(read_stream_table(spark, tables_dir, "test_pairs"), _vectors(spark, tables_dir), flags,
                     STORED_MODEL, folder)

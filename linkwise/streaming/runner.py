@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,23 +27,23 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType, keep_batch_id: bool = False) -> DataFrame:
-    """All rows written to ``sink`` so far (empty when no batch has finished yet)."""
+    """All rows written to ``sink`` so far. A sink that no stream was ever started for is an error."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(sink)
-    except AnalysisException:
-        df = spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(sink)
     return df if keep_batch_id else df.drop(BATCH_COL)
 
 
 def run_to_completion(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-                      name: str | None = None, output_mode: str = "append") -> None:
+                      name: str | None = None, output_mode: str = "append", start: str | None = None) -> None:
     """Process everything available now in micro-batches, then stop.
 
     ``process(batch_df, batch_id)`` runs once per micro-batch; progress is
     recorded under ``checkpoint``, so running this again later resumes after
-    the last finished batch.
+    the last finished batch. ``start`` is a folder in the sink that gets an empty
+    table first, so that a stream without input can be told from lost output.
     """
+    if start:
+        stream.sparkSession.range(0).write.mode("ignore").parquet(start)
     writer = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
               .outputMode(output_mode).trigger(availableNow=True))
     if name:

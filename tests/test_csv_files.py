@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from linkwise.sources.csv_files import read_edges, read_nodes, read_pairs
-from linkwise.sources.sinks import read_predictions, write_predictions, write_predictions_single_file
+from linkwise.sources.sinks import read_predictions, write_predictions
 
 # Made-up node records, including a quoted field with the separator and empty fields.
 NODES = [
@@ -57,11 +57,10 @@ def test_prediction_writers(spark, scratch):
         (1, 2, 1.0), (1, 2, 1.0), (2, 3, 0.0)]
     with pytest.raises(PySparkException):
         write_predictions(scored, f"{scratch}/p")
-    write_predictions_single_file(scored, f"{scratch}/one")
+    write_predictions(scored, f"{scratch}/one", with_ids=False)
     import os
     files = [n for n in os.listdir(f"{scratch}/one") if n.startswith("part-")]
-    assert len(files) == 1
-    with open(f"{scratch}/one/{files[0]}") as f:
-        assert sorted(f.read().split()) == ["0.0", "1.0", "1.0"]
+    lines = [line for name in files for line in open(f"{scratch}/one/{name}").read().split()]
+    assert sorted(lines) == ["0.0", "1.0", "1.0"]
     assert sorted(r[0] for r in read_predictions(spark, f"{scratch}/one", with_ids=False).collect()) == [
         0.0, 1.0, 1.0]

@@ -124,3 +124,15 @@ def test_label_pairs_and_accuracy(spark):
     assert (acc["n"], acc["correct"], acc["correct_undirected"]) == (4, 2, 2)
     none = accuracy(label_pairs(pairs.where("prediction is null"), edges)).collect()[0]
     assert none["n"] == 0 and none["accuracy"] is None
+
+
+def test_areas_and_penalties_without_usable_rows(spark, monkeypatch):
+    from linkwise.operators.evaluate import f1_curve, pr_auc
+    from linkwise.plans import features
+
+    rows = spark.createDataFrame([(0.2, 0), (0.7, 0)], "score double, label int")
+    assert pr_auc(f1_curve(rows, keep_counts=True)).collect()[0]["auc"] is None
+    none = spark.createDataFrame([], "label int, abstract_dist double, title_dist double, year_diff int")
+    monkeypatch.setattr(features, "labelled_features", lambda *_: none)
+    got = features.penalty_check(spark, "").collect()
+    assert len(got) == 3 and all(r["corr"] is None and r["passes"] is False for r in got)

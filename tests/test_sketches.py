@@ -13,10 +13,10 @@ def test_frequent_terms_bounds(spark):
     vocab = [f"w{i}" for i in range(3000)]
     weights = [1.0 / (i + 1) for i in range(3000)]
     docs = [rng.choices(vocab, weights, k=rng.randint(0, 60)) for _ in range(2000)]
-    df = spark.createDataFrame([(d,) for d in docs], "tokens array<string>").repartition(7)
+    df = spark.createDataFrame([(t,) for d in docs for t in d], "term string").repartition(7)
     exact = Counter(t for d in docs for t in d)
     total = sum(exact.values())
-    got = {r["term"]: r["est_count"] for r in frequent_terms(df, "tokens", 0.001, 0.0005).collect()}
+    got = {r["term"]: r["est_count"] for r in frequent_terms(df, "term", 0.001).collect()}
     for term, n in exact.items():
         if n >= 0.001 * total:
             assert term in got
