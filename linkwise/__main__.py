@@ -1,8 +1,13 @@
 """Run one job over a table folder and write its result as Parquet.
 
     python -m linkwise <job> <tables_dir> <output_dir> [--master local[*]]
+    python -m linkwise predict_files <files_dir> <output_dir>
     python -m linkwise --list
 
+``predict_files`` takes a folder with node-information, training, testing and
+ground-truth files instead of tables, and writes predictions as CSV, the model,
+both F1 curves and the quarantined lines into the output folder.
+
 Outputs of jobs that write side tables (models, curves, predictions,
 quarantines) go under the session's ``spark.checkpoint.dir``.
 """
@@ -12,7 +17,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from linkwise.plans import features, ingest, joins, quality, scoring, text, training
+from linkwise.plans import delivery, evidence, features, ingest, joins, quality, scoring, text, training
 from linkwise.streaming import jobs as streaming
 
 JOBS = {
@@ -63,6 +68,11 @@ JOBS = {
     "fit_link_model_ten_iterations": training.fit_link_model_ten_iterations,
     "predict_links": training.predict_links,
     "predict_links_per_side": training.predict_links_per_side,
+    "f1_by_threshold_per_side": training.f1_by_threshold_per_side,
+    "predict_links_from_files": delivery.predict_links_from_files,
+    "author_overlap_features": evidence.author_overlap_features,
+    "neighbour_features": evidence.neighbour_features,
+    "suggest_citations": evidence.suggest_citations,
     "stream_ingest_node_file": streaming.stream_ingest_node_file_job,
     "stream_vocabulary_counts": streaming.stream_vocabulary_counts_job,
     "stream_candidate_features": streaming.stream_candidate_features_job,
@@ -73,7 +83,7 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linkwise", description="Run one link-prediction job.")
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
+    parser.add_argument("job", nargs="?", choices=sorted([*JOBS, "predict_files"]))
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
@@ -87,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables_dir and output_dir are required")
     from pyspark.sql import SparkSession
 
-    from linkwise.session import RECOMMENDED_CONF
+    from linkwise.session import RECOMMENDED_CONF, drop_materialized
 
     builder = SparkSession.builder.appName(f"linkwise-{args.job}").config("spark.ui.enabled", "false")
     if args.master:
@@ -95,7 +105,13 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    JOBS[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)
+    try:
+        if args.job == "predict_files":
+            delivery.predict_files(spark, args.tables_dir, args.output_dir)
+        else:
+            JOBS[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output_dir)
+    finally:
+        drop_materialized(spark)
     return 0
 
 

@@ -16,7 +16,7 @@ Two vocabulary modes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from linkwise.functions.text import tokenize
 from linkwise.functions.vectors import squared_distance, year_gap
 from linkwise.session import materialize
-from linkwise.operators.joins import hot_keys_of, prefixed, split_join
+from linkwise.operators.joins import hot_keys_of, prefixed, salted_join
 from linkwise.operators.vectors import paper_vectors
 from linkwise.operators.vocabulary import (FIELDS, fit_vocabularies, select_vocabulary, term_statistics,
                                            token_columns)
@@ -37,7 +37,7 @@ class UnknownEndpointError(ValueError):
     """Raised when pairs name papers that do not exist and rejection was requested."""
 
 
-def pair_hot_keys(pairs: DataFrame, src: str = "source_id", dst: str = "target_id") -> tuple[list, list]:
+def pair_hot_keys(pairs: DataFrame, src: str = "source_id", dst: str = "target_id") -> tuple[dict, dict]:
     """Hot source and target ids of a pair table, from its key columns alone (one job)."""
     found = hot_keys_of(pairs, [src, dst])
     return found[src], found[dst]
@@ -59,18 +59,18 @@ def check_endpoints(pairs: DataFrame, paper_ids: DataFrame, on_missing: str,
 
 def features_from_vectors(pairs: DataFrame, src_vectors: DataFrame, dst_vectors: DataFrame,
                           src: str = "source_id", dst: str = "target_id", id_col: str = "paper_id",
-                          hot: tuple[Sequence, Sequence] | None = None) -> DataFrame:
+                          hot: tuple[Mapping, Mapping] | None = None) -> DataFrame:
     """Join both endpoints' vectors to the pairs (inner) and compute the features.
 
     Pairs keep all their own columns; the three feature columns are appended.
     Pairs whose source or target has no vector row are dropped.
     """
-    hot_src, hot_dst = hot or ([], [])
+    hot_src, hot_dst = hot or ({}, {})
     value_cols = [c for c in src_vectors.columns if c != id_col]
     s = prefixed(src_vectors, "src_", id_col, value_cols)
     d = prefixed(dst_vectors, "dst_", id_col, value_cols)
-    joined = split_join(pairs, src, s, "src_key", "inner", hot_src)
-    joined = split_join(joined, dst, d, "dst_key", "inner", hot_dst)
+    joined = salted_join(pairs, src, s, "src_key", "inner", hot_src)
+    joined = salted_join(joined, dst, d, "dst_key", "inner", hot_dst)
     return joined.select(
         *pairs.columns,
         squared_distance("src_abstract_vec", "dst_abstract_vec").alias("abstract_dist"),
@@ -82,7 +82,7 @@ def features_from_vectors(pairs: DataFrame, src_vectors: DataFrame, dst_vectors:
 def pair_features(pairs: DataFrame, papers: DataFrame, vocab: DataFrame | None = None,
                   vectors: DataFrame | None = None, min_df: int = 10, vocab_size: int = 1000,
                   on_missing: str = "drop", src: str = "source_id", dst: str = "target_id",
-                  hot: tuple[Sequence, Sequence] | None = None) -> DataFrame:
+                  hot: tuple[Mapping, Mapping] | None = None) -> DataFrame:
     """Shared-vocabulary features for every pair whose two papers are known.
 
     Pass ``vocab`` (from :func:`fit_vocabularies`) or ready ``vectors`` (from
@@ -100,13 +100,13 @@ def pair_features(pairs: DataFrame, papers: DataFrame, vocab: DataFrame | None =
 
 
 def known_pairs(pairs: DataFrame, papers: DataFrame, src: str = "source_id", dst: str = "target_id",
-                id_col: str = "paper_id", hot: tuple[Sequence, Sequence] | None = None) -> DataFrame:
+                id_col: str = "paper_id", hot: tuple[Mapping, Mapping] | None = None) -> DataFrame:
     """The pair rows whose source and target both name papers (repeats kept)."""
-    hot_src, hot_dst = hot or ([], [])
+    hot_src, hot_dst = hot or ({}, {})
     ids = papers.select(F.col(id_col).alias("__sid"))
-    kept = split_join(pairs, src, ids, "__sid", "left_semi", hot_src)
+    kept = salted_join(pairs, src, ids, "__sid", "left_semi", hot_src)
     ids = papers.select(F.col(id_col).alias("__did"))
-    return split_join(kept, dst, ids, "__did", "left_semi", hot_dst)
+    return salted_join(kept, dst, ids, "__did", "left_semi", hot_dst)
 
 
 def side_weights(pairs: DataFrame, src: str = "source_id", dst: str = "target_id") -> DataFrame:

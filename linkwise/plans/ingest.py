@@ -140,15 +140,15 @@ def write_classified(parsed: DataFrame, typed: list[str], output_dir: str) -> In
     return Ingested(output_dir, schema)
 
 
-def ingest_node_lines(lines: DataFrame, output_dir: str) -> Ingested:
+def ingest_node_lines(lines: DataFrame, output_dir: str, id_type: str = "bigint") -> Ingested:
     """Parse node-information lines once; write valid papers and quarantined lines under ``output_dir``."""
-    return write_classified(parse_node_lines(lines), list(NODE_COLUMNS), output_dir)
+    return write_classified(parse_node_lines(lines, id_type), list(NODE_COLUMNS), output_dir)
 
 
 def ingest_pair_lines(lines: DataFrame, kind: str, output_dir: str, sep: str | None = None,
-                      comment: str | None = None) -> Ingested:
+                      comment: str | None = None, id_type: str = "bigint") -> Ingested:
     """Parse one kind of pair file once; write valid pairs and quarantined lines under ``output_dir``."""
-    parsed = parse_pair_lines(lines, kind, sep, comment)
+    parsed = parse_pair_lines(lines, kind, sep, comment, id_type)
     if kind == "ground_truth":
         parsed = parsed.withColumnsRenamed({"id1": "citing_id", "id2": "cited_id"})
         typed = ["citing_id", "cited_id"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwise.functions.text import is_blank
 from linkwise.operators.features import pair_hot_keys
-from linkwise.operators.joins import split_join
+from linkwise.operators.joins import salted_join
 from linkwise.sources.tables import read_table
 
 FIRST_YEAR, LAST_YEAR = 1993, 2003
@@ -61,12 +61,12 @@ def validate_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
                        | F.col("abstract_missing"))
 
 
-def _flag_unknown(groups: DataFrame, papers: DataFrame, hot: tuple[list, list]) -> DataFrame:
+def _flag_unknown(groups: DataFrame, papers: DataFrame, hot: tuple[dict, dict]) -> DataFrame:
     """Add unknown_source / unknown_target to distinct pair groups by two left joins to paper ids."""
     src = papers.select(F.col("paper_id").alias("__s"))
     dst = papers.select(F.col("paper_id").alias("__d"))
-    out = split_join(groups, "source_id", src, "__s", "left", hot[0])
-    out = split_join(out, "target_id", dst, "__d", "left", hot[1])
+    out = salted_join(groups, "source_id", src, "__s", "left", hot[0])
+    out = salted_join(out, "target_id", dst, "__d", "left", hot[1])
     return out.withColumn("unknown_source", F.col("__s").isNull()).withColumn(
         "unknown_target", F.col("__d").isNull()).drop("__s", "__d")
 

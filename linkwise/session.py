@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings that suit the jobs in this library at any scale. Adaptive execution
 # re-plans joins and coalesces small shuffle partitions at run time; its skew
-# handling backs up the explicit hot-key split in the pair joins.
+# handling backs up the salting of hot keys in the pair joins.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -68,15 +68,30 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/linkwise/{name}-{uuid.uuid4().hex}"
 
 
+_written: list[str] = []
+
+
+def drop_materialized(spark: SparkSession) -> None:
+    """Delete the tables that :func:`materialize` wrote in this process.
+
+    Call it once results are written: a DataFrame that still reads such a table can't be computed any more.
+    """
+    while _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df, name: str = "table"):
     """Write ``df`` as Parquet under the shared work folder and continue from the written copy.
 
     Used for tables that several later joins read (paper vectors, feature
     tables): they are computed once (a single job, unlike an RDD checkpoint of
     an uncached plan, which computes it twice), the copy survives the loss of an
-    executor, and the lineage behind it is cut.
+    executor, and the lineage behind it is cut. :func:`drop_materialized` deletes
+    the copies.
     """
     path = new_output_path(df.sparkSession, f"materialized-{name}")
+    _written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

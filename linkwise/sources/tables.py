@@ -50,6 +50,7 @@ SCHEMAS = {
     "test_pairs": TEST_PAIRS,
     "node_lines": RAW_LINES,
     "pair_lines": RAW_LINES,
+    "run_lines": RAW_LINES,
     "stopwords": STOPWORDS,
 }
 
@@ -82,7 +83,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 # Tables whose rows carry heavy per-row work (tokenizing text, parsing lines).
-SPREAD_TABLES = ("papers", "node_lines", "pair_lines")
+SPREAD_TABLES = ("papers", "node_lines", "pair_lines", "run_lines")
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

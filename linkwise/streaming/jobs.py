@@ -4,12 +4,15 @@ Each ``stream_*`` function takes a streaming DataFrame of the input table and a
 folder for its checkpoint and outputs, processes everything available, and
 can be called again on the same folder to pick up newly arrived input. The
 ``*_job`` functions read a table folder as a stream and return the final
-result. Per-batch work reuses the batch operators, including the hot-key
-split of the pair joins, computed on each micro-batch.
+result. Per-batch work reuses the batch operators, including the salting of
+hot keys in the pair joins, computed on each micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,25 +128,28 @@ def latest_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- candidate pairs --------------------------------------------------------------------
 
-def stream_candidate_features(pairs: DataFrame, vectors: DataFrame, folder: str) -> None:
-    """Features of streamed candidate pairs against paper vectors fitted once."""
+def _with_features(pairs: DataFrame, vectors: DataFrame, folder: str, name: str,
+                   finish: Callable[[DataFrame], DataFrame]) -> None:
+    """Add features to streamed pairs and write what ``finish`` makes of each batch under ``folder/name``."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        feats = _features(batch, vectors)
-        write_batch(feats.select("source_id", "target_id", "abstract_dist", "title_dist", "year_diff"),
-                    f"{folder}/features", batch_id)
-    run_to_completion(pairs, process, f"{folder}/checkpoint", start=batch_path(f"{folder}/features", -1))
+        # A batch is read for its hot keys and again for the joins.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            feats = features_from_vectors(batch, vectors, vectors, hot=pair_hot_keys(batch))
+            write_batch(finish(feats), f"{folder}/{name}", batch_id)
+        finally:
+            batch.unpersist()
+    run_to_completion(pairs, process, f"{folder}/checkpoint", start=batch_path(f"{folder}/{name}", -1))
 
 
-def _features(batch: DataFrame, vectors: DataFrame) -> DataFrame:
-    return features_from_vectors(batch, vectors, vectors, hot=pair_hot_keys(batch))
+def stream_candidate_features(pairs: DataFrame, vectors: DataFrame, folder: str) -> None:
+    """Features of streamed candidate pairs against paper vectors fitted once."""
+    _with_features(pairs, vectors, folder, "features", lambda feats: feats.select(*FEATURE_ROWS.fieldNames()))
 
 
 def stream_score_candidates(pairs: DataFrame, vectors: DataFrame, model: LinkModel, folder: str) -> None:
     """Score streamed candidate pairs with a stored model."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(_features(batch, vectors))
-        write_batch(scored.select("source_id", "target_id", "score", "prediction"), f"{folder}/scores", batch_id)
-    run_to_completion(pairs, process, f"{folder}/checkpoint", start=batch_path(f"{folder}/scores", -1))
+    _with_features(pairs, vectors, folder, "scores", lambda feats: model.score(feats).select(*SCORE_ROWS.fieldNames()))
 
 
 def stream_accuracy(pairs: DataFrame, vectors: DataFrame, flags: DataFrame, model: LinkModel, folder: str) -> None:
@@ -152,11 +158,8 @@ def stream_accuracy(pairs: DataFrame, vectors: DataFrame, flags: DataFrame, mode
     Each batch writes its partial counts under its batch id; the running totals
     are their sum, so a replayed batch replaces its own partial counts.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        scored = model.score(_features(batch, vectors))
-        part = accuracy(label_pairs(scored, flags=flags)).select("n", "correct", "correct_undirected")
-        write_batch(part, f"{folder}/partials", batch_id)
-    run_to_completion(pairs, process, f"{folder}/checkpoint", start=batch_path(f"{folder}/partials", -1))
+    _with_features(pairs, vectors, folder, "partials", lambda feats: accuracy(
+        label_pairs(model.score(feats), flags=flags)).select("n", "correct", "correct_undirected"))
 
 
 def running_accuracy(spark: SparkSession, folder: str) -> DataFrame:
