@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from linkwise.plans import delivery, evidence, features, ingest, joins, quality, scoring, text, training
+from linkwise.plans import delivery, evidence, features, ingest, joins, quality, scoring, selection, text, training
 from linkwise.streaming import jobs as streaming
 
 JOBS = {
@@ -73,6 +73,7 @@ JOBS = {
     "author_overlap_features": evidence.author_overlap_features,
     "neighbour_features": evidence.neighbour_features,
     "suggest_citations": evidence.suggest_citations,
+    "select_link_model": selection.select_link_model,
     "stream_ingest_node_file": streaming.stream_ingest_node_file_job,
     "stream_vocabulary_counts": streaming.stream_vocabulary_counts_job,
     "stream_candidate_features": streaming.stream_candidate_features_job,
