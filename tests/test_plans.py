@@ -30,10 +30,18 @@ def test_scans_read_only_needed_columns(spark, sf001):
         assert "title" not in s and "abstract" not in s
 
 
-def test_hot_target_goes_to_a_broadcast_join(spark, sf001):
+def test_pairs_of_hot_papers_are_dealt_over_tasks(spark, sf001):
+    """Slices are part of the join keys, and papers that no pair names come from an anti join."""
     plan = _plan(joins.outer_join_target(spark, sf001))
-    assert "FullOuter" in plan
-    assert "LeftOuter" in plan and "BroadcastExchange" in plan
+    assert re.search(r"Join.*__slice#\d+.*__copy#\d+.*LeftOuter", plan) and "LeftAnti" in plan
+
+
+def test_salted_joins_read_each_table_once(spark, sf001):
+    plan = _plan(features.pair_features(spark, sf001))
+    assert "__slice" in plan
+    schemas = re.findall(r"ReadSchema: (struct<.*)", plan)
+    assert len([s for s in schemas if "source_id" in s]) == 1
+    assert len([s for s in schemas if "abstract_vec" in s]) == 2  # once for each end of a pair
 
 
 def test_curve_windows_are_partitioned_by_bucket(spark, sf001):
