@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkwise.llm.components import components, cut
 from linkwise.llm.ngram_counts import BLOCK_BYTES, into_blocks, with_levels
@@ -56,7 +57,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are links of each other. An empty table gives an empty result; other columns aren't used.
     """
     blocks, n_blocks = into_blocks(docs, id_col, text_col, block_bytes)
-    kind = dict(blocks.dtypes)["id"]
+    schema = T.StructType.fromDDL("n long, entry long, prefix long, tokens array<struct<token long, pos int>>, shingles array<long>")
 
     def grams(table: pa.Table) -> np.ndarray:
         return np.concatenate([np.zeros(0, np.uint64), *shingle_sets(text_bytes(table["text"]), width)]) & COUNTED_BITS
@@ -80,8 +81,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          "prefix": pa.array(prefix, pa.int64()), "tokens": pa.array(tokens, TOKENS),
                          "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    found = materialize(with_levels(blocks, n_blocks, grams, finish, f"id {kind}, n long, entry long, prefix long, "
-                                    "tokens array<struct<token long, pos int>>, shingles array<long>"), "shingle-sets")
+    found = materialize(with_levels(blocks, n_blocks, grams, finish, T.StructType([blocks.schema["id"], *schema])), "shingle-sets")
     roots = components(links_between(found.where("tokens is not null"), percent))
     members = found.select("id", "n", "entry").join(roots.withColumnRenamed("node", "entry"), "entry", "left")
     members = members.select("id", "n", F.coalesce("root", "entry").alias("root"))

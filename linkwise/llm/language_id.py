@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkwise.llm.samples import fold, low_hash
 from linkwise.llm.words import LOWER, chunks, text_bytes
 
 WINDOW = 128
@@ -112,7 +113,7 @@ def train_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows without a language or text don't count. Without any, the result is None.
     """
     order = F.xxhash64(id_col)
-    rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).withColumn("__order", order)
+    rows = labelled.where(low_hash(labelled, lang_col, order, sample) & (F.length(text_col) > 0)).withColumn("__order", order)
     at = F.pmod(F.col("__order"), F.greatest(F.length(text_col) - EXCERPT, F.lit(1))).cast("int") + 1
     rows = rows.select(F.col(lang_col).alias("lang"), "__order", F.substring(F.col(text_col), at, F.lit(EXCERPT)).alias("text"))
     chosen = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("__order", "text"))).where(F.col("n") <= sample)
@@ -151,11 +152,6 @@ def identify_language(docs: DataFrame, net: ByteNet | None, text_col: str = "tex
     return docs.mapInArrow(predict, T.StructType([*docs.schema]).add("lang_pred", "string").add("lang_score", "double"))
 
 
-def fold(id_col: str, folds: int) -> F.Column:
-    """A document's fold, from a checksum of its id as text."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
-
-
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted language of every document. Fold 1 of 3 is held out of training."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 8 << 20
 SENT = "bucket int, block int, hashes binary, counts binary"
@@ -53,7 +54,7 @@ def bucket_edges(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def with_levels(blocks: DataFrame, n_blocks: int, grams: Grams, finish: Callable[[pa.Table, np.ndarray], pa.Table],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """Call ``finish`` for each block with the corpus-wide count level of every hash that ``grams`` gives for it.
 
     ``grams`` must give the same hashes, in the same order, for the same rows; the order of rows

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkwise.llm.language_id import fold
+from linkwise.llm.samples import fold, low_hash
 from linkwise.llm.words import LOWER, chunks, text_bytes
 
 #: Labelled documents of each class that training reads.
@@ -200,7 +200,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """A model of at most ``sample`` documents of each class, chosen by a hash of their ids. Null ids and labels don't count."""
     rows = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label")).distinct()
     order = Window.partitionBy("__label").orderBy(F.xxhash64("__id"), "__id")
-    chosen = rows.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= sample)  # two classes: at most 2 x sample rows
+    chosen = rows.where(low_hash(rows, "__label", F.xxhash64("__id"), sample)).withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= sample)  # two classes: at most 2 x sample rows
     found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select("__label", "__n", F.coalesce(text_col, F.lit("")).alias("text")).collect()
     found = sorted((r[1], r[2], r[0]) for r in found)
     return ToxicityModel([t for _, t, y in found if y == 1], [t for _, t, y in found if y == 0])
