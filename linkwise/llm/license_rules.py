@@ -1,14 +1,15 @@
 """Find license notices by an ordered table of signature rules.
 
 Texts become lower-case words joined by single spaces. A rule is a regular expression over such
-text and runs only if its keyword is among the text's words. Detections that lie inside another
-one are dropped; of two that overlap, the rule of higher priority wins. All of it is column
+text and runs only if the text has words without which it can't match. Detections that lie inside
+another one are dropped; of two that overlap, the rule of higher priority wins. All of it is column
 expressions: rows never leave the JVM and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,75 +19,76 @@ SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Plain phrases and their labels; all their places count, whatever the rules find.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: label, keyword, and how the license is named, in words; (?: v| version)? stands before version numbers.
+#: label, keywords, and how the license is named, in words. Every possible name holds one of the keywords as a word.
+#: <2> is a version number, as in "2", "v2" or "version 2", apart from the word before it or not; <2?> can be missing.
 LICENSES = """
-apache-2.0        apache      apache(?: software)?(?: license)?(?: v| version)? ?2(?: 0)?
-apache-1.1        apache      apache(?: software)?(?: license)?(?: v| version)? ?1 1
-mit               license     (?:mit|expat|x11)
-mit-0             license     mit 0
-bsd-2-clause      bsd         (?:simplified bsd|bsd 2 clause|2 clause bsd)
-bsd-3-clause      bsd         (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)
-bsd-4-clause      bsd         (?:original bsd|bsd 4 clause|4 clause bsd)
-0bsd              bsd         (?:0bsd|zero clause bsd|bsd zero clause)
-isc               isc         isc
-gpl-1.0           gpl         (?:gnu )?gpl(?: v| version)? ?1(?: 0)?
-gpl-2.0           gpl         (?:gnu )?gpl(?: v| version)? ?2(?: 0)?
-gpl-3.0           gpl         (?:gnu )?gpl(?: v| version)? ?3(?: 0)?
-gpl-2.0           general     (?:gnu )?general public license(?: v| version)? 2(?: 0)?
-gpl-3.0           general     (?:gnu )?general public license(?: v| version)? 3(?: 0)?
-lgpl-2.1          lgpl        (?:gnu )?lgpl(?: v| version)? ?2(?: 1)?
-lgpl-3.0          lgpl        (?:gnu )?lgpl(?: v| version)? ?3(?: 0)?
-lgpl-2.1          lesser      (?:gnu )?lesser general public license(?: v| version)? 2(?: 1)?
-lgpl-3.0          lesser      (?:gnu )?lesser general public license(?: v| version)? 3(?: 0)?
-agpl-3.0          affero      (?:gnu )?affero general public license(?: v| version)?(?: 3)?(?: 0)?
-agpl-3.0          agpl        (?:gnu )?agpl(?: v| version)? ?3?(?: 0)?
-gfdl              documentation (?:gnu )?free documentation license(?: v| version)?(?: 1 [123])?
-mpl-1.1           mozilla     mozilla public license(?: v| version)? 1 1
-mpl-2.0           mozilla     mozilla public license(?: v| version)? 2(?: 0)?
-mpl-2.0           mpl         mpl(?: v| version)? ?2(?: 0)?
-epl-1.0           eclipse     eclipse public license(?: v| version)? 1(?: 0)?
-epl-2.0           eclipse     eclipse public license(?: v| version)? 2(?: 0)?
-edl-1.0           eclipse     eclipse distribution license(?: v| version)?(?: 1)?(?: 0)?
-cddl-1.0          cddl        cddl(?: v| version)?(?: 1)?(?: [01])?
-cddl-1.0          common      common development and distribution license(?: v| version)?(?: 1)?(?: [01])?
-cpl-1.0           common      common public license(?: v| version)?(?: 1)?(?: 0)?
-eupl-1.2          eupl        eupl(?: v| version)?(?: 1)?(?: [12])?
-eupl-1.2          european    european union public licen[cs]e(?: v| version)?(?: 1)?(?: [12])?
-artistic-2.0      artistic    artistic(?: license)?(?: v| version)?(?: 2)?(?: 0)?
-bsl-1.0           boost       boost software license(?: v| version)?(?: 1)?(?: 0)?
-busl-1.1          business    business source license(?: v| version)?(?: 1)?(?: 1)?
-zlib              zlib        zlib(?: libpng)?
-unlicense         unlicense   (?:the )?unlicense
-wtfpl             wtfpl       wtfpl
-python-2.0        python      python(?: software foundation)? license(?: v| version)?(?: 2)?(?: 0)?
-postgresql        postgresql  postgresql licen[cs]e
-php-3.01          php         php license(?: v| version)?(?: 3 01?)?
-openssl           openssl     openssl(?: license)?
-ofl-1.1           ofl         (?:sil )?ofl(?: v| version)?(?: 1 1)?
-ofl-1.1           sil         sil open font license(?: v| version)?(?: 1 1)?
-odbl-1.0          database    open(?: data commons open)? database license(?: v| version)?(?: 1)?(?: 0)?
-cc0-1.0           cc0         cc0(?: 1 0)?
-cc-by-sa          cc          cc by sa(?: [1234] [05])?
-cc-by-nc-sa       cc          cc by nc sa(?: [1234] [05])?
-cc-by-nc-nd       cc          cc by nc nd(?: [1234] [05])?
-cc-by-nc          cc          cc by nc(?: [1234] [05])?
-cc-by-nd          cc          cc by nd(?: [1234] [05])?
-cc-by             cc          cc by(?: [1234] [05])?
-cc-by-sa          creative    creative commons attribution share ?alike(?: [1234] [05])?
-cc-by-nc-sa       creative    creative commons attribution non ?commercial share ?alike(?: [1234] [05])?
-cc-by-nc-nd       creative    creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1234] [05])?
-cc-by-nc          creative    creative commons attribution non ?commercial(?: [1234] [05])?
-cc-by-nd          creative    creative commons attribution no ?deriv(?:ative)?s(?: [1234] [05])?
-cc-by             creative    creative commons attribution(?: [1234] [05])?
-cc                creative    creative commons
+apache-2.0    apache,apache2,apachev2       apache(?: software)?(?: license)?<2>(?: 0)?
+apache-1.1    apache,apache1,apachev1       apache(?: software)?(?: license)?<1> 1
+mit           mit,expat,x11                 (?:mit|expat|x11)
+mit-0         mit                           mit 0
+bsd-2-clause  bsd                           (?:simplified bsd|bsd 2 clause|2 clause bsd)
+bsd-3-clause  bsd                           (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)
+bsd-4-clause  bsd                           (?:original bsd|bsd 4 clause|4 clause bsd)
+0bsd          bsd,0bsd                      (?:0bsd|zero clause bsd|bsd zero clause)
+isc           isc                           isc
+gpl-1.0       gpl,gpl1,gplv1                (?:gnu )?gpl<1>(?: 0)?
+gpl-2.0       gpl,gpl2,gplv2                (?:gnu )?gpl<2>(?: 0)?
+gpl-3.0       gpl,gpl3,gplv3                (?:gnu )?gpl<3>(?: 0)?
+gpl-2.0       general                       (?:gnu )?general public license<2>(?: 0)?
+gpl-3.0       general                       (?:gnu )?general public license<3>(?: 0)?
+lgpl-2.1      lgpl,lgpl2,lgplv2             (?:gnu )?lgpl<2>(?: 1)?
+lgpl-3.0      lgpl,lgpl3,lgplv3             (?:gnu )?lgpl<3>(?: 0)?
+lgpl-2.1      lesser                        (?:gnu )?lesser general public license<2>(?: 1)?
+lgpl-3.0      lesser                        (?:gnu )?lesser general public license<3>(?: 0)?
+agpl-3.0      affero                        (?:gnu )?affero general public license<3?>(?: 0)?
+agpl-3.0      agpl,agpl3,agplv3             (?:gnu )?agpl<3?>(?: 0)?
+gfdl          documentation                 (?:gnu )?free documentation license<1?>(?: [123])?
+mpl-1.1       mozilla                       mozilla public license<1> 1
+mpl-2.0       mozilla                       mozilla public license<2>(?: 0)?
+mpl-2.0       mpl,mpl2,mplv2                mpl<2>(?: 0)?
+epl-1.0       eclipse                       eclipse public license<1>(?: 0)?
+epl-2.0       eclipse                       eclipse public license<2>(?: 0)?
+edl-1.0       eclipse                       eclipse distribution license<1?>(?: 0)?
+cddl-1.0      cddl,cddl1,cddlv1             cddl<1?>(?: [01])?
+cddl-1.0      common                        common development and distribution license<1?>(?: [01])?
+cpl-1.0       common                        common public license<1?>(?: 0)?
+eupl-1.2      eupl,eupl1,euplv1             eupl<1?>(?: [12])?
+eupl-1.2      european                      european union public licen[cs]e<1?>(?: [12])?
+artistic-2.0  artistic,artistic2,artisticv2 artistic(?: license)?<2?>(?: 0)?
+bsl-1.0       boost                         boost software license<1?>(?: 0)?
+busl-1.1      business                      business source license<1?>(?: 1)?
+zlib          zlib                          zlib(?: libpng)?
+unlicense     unlicense                     (?:the )?unlicense
+wtfpl         wtfpl                         wtfpl
+python-2.0    python                        python(?: software foundation)? license<2?>(?: 0)?
+postgresql    postgresql                    postgresql licen[cs]e
+php-3.01      php                           php license<3?>(?: 01?)?
+openssl       openssl                       openssl(?: license)?
+ofl-1.1       ofl,ofl1,oflv1                (?:sil )?ofl<1?>(?: 1)?
+ofl-1.1       sil                           sil open font license<1?>(?: 1)?
+odbl-1.0      database                      open(?: data commons open)? database license<1?>(?: 0)?
+cc0-1.0       cc0                           cc0(?: 1 0)?
+cc-by-sa      cc                            cc by sa(?: [1234] [05])?
+cc-by-nc-sa   cc                            cc by nc sa(?: [1234] [05])?
+cc-by-nc-nd   cc                            cc by nc nd(?: [1234] [05])?
+cc-by-nc      cc                            cc by nc(?: [1234] [05])?
+cc-by-nd      cc                            cc by nd(?: [1234] [05])?
+cc-by         cc                            cc by(?: [1234] [05])?
+cc-by-sa      creative                      creative commons attribution share ?alike(?: [1234] [05])?
+cc-by-nc-sa   creative                      creative commons attribution non ?commercial share ?alike(?: [1234] [05])?
+cc-by-nc-nd   creative                      creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1234] [05])?
+cc-by-nc      creative                      creative commons attribution non ?commercial(?: [1234] [05])?
+cc-by-nd      creative                      creative commons attribution no ?deriv(?:ative)?s(?: [1234] [05])?
+cc-by         creative                      creative commons attribution(?: [1234] [05])?
+cc            creative                      creative commons
 """
 
-#: How a license is brought up: form, confidence, and the words around its name. Earlier forms win.
+#: How a license is brought up: keywords, confidence, and the words around its name. Earlier forms win.
 FORMS = """
-identifier 1.0  spdx license identifier {}
-notice     0.95 (?:re)?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: (?:public )?licen[cs]e)?
-subject    0.9  (?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?
-named      0.7  {} licen[cs]e
+identifier               1.0  spdx license identifier {}
+under                    0.95 (?:re)?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: (?:public )?licen[cs]e)?
+subject,governed,covered 0.9  (?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?
+license,licence          0.7  {} licen[cs]e
 """
 
 #: Wording of the licenses themselves, and of notices that name none: label, keyword, confidence, pattern.
@@ -112,17 +114,23 @@ copyright     copyright  0.3  copyright (?:c )?(?:19|20)[0-9][0-9]
 
 
 def rules() -> list[dict]:
-    """All rules in order of priority: every license in every form, then the signatures."""
+    """All rules in order of priority: every license in every form, then the signatures.
+
+    ``keywords`` holds lists of words; whatever the pattern matches has a word of each list.
+    """
     found = []
     for form in FORMS.strip().splitlines():
-        _, confidence, around = form.split(None, 2)
+        around_keywords, confidence, around = form.split(None, 2)
         for line in LICENSES.strip().splitlines():
-            label, keyword, name = line.split(None, 2)
-            found.append((label, keyword, float(confidence), around.replace("{}", f"(?:{name})")))
+            label, keywords, name = line.split(None, 2)
+            name = re.sub(r"<(\d)>", r"(?: ?v?\1|(?: v| version) ?\1)", name)
+            name = re.sub(r"<(\d)\?>", r"(?: ?v?\1|(?: v| version)(?: ?\1)?)?", name)
+            found.append((label, [keywords, around_keywords], float(confidence), around.replace("{}", f"(?:{name})")))
     for line in SIGNATURES.strip().splitlines():
         label, keyword, confidence, pattern = line.split(None, 3)
-        found.append((label, keyword, float(confidence), pattern))
-    return [{"priority": i, "label": a, "keyword": b, "confidence": c, "pattern": f"(?<= )({d})(?= )"} for i, (a, b, c, d) in enumerate(found)]
+        found.append((label, [keyword], float(confidence), pattern))
+    return [{"priority": i, "label": a, "keywords": [k.split(",") for k in b], "confidence": c, "pattern": f"(?<= )({d})(?= )"}
+            for i, (a, b, c, d) in enumerate(found)]
 
 
 def places(text: Column, pattern: Column) -> Column:
@@ -172,13 +180,13 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     added = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     docs = docs.drop(*(c for c in added if c != text_col))
     table = rules()
-    every = F.from_json(F.lit(json.dumps(table)), "array<struct<priority int, label string, keyword string, confidence double, pattern string>>")
+    every = F.from_json(F.lit(json.dumps(table)), "array<struct<priority int, label string, keywords array<array<string>>, confidence double, pattern string>>")
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     lower = F.translate(F.coalesce(F.col(text_col), F.lit("")), capitals, capitals.lower())
     text = F.concat(F.lit(" "), F.regexp_replace(lower, SEPARATOR, " "), F.lit(" "))
     docs = docs.withColumn("__text", F.regexp_replace(text, "^ +| +$", " "))
     docs = docs.withColumn("__words", F.split(F.trim("__text"), " "))
-    keywords = F.array(*(F.lit(k) for k in sorted({r["keyword"] for r in table})))
+    keywords = F.array(*(F.lit(k) for k in sorted({k for r in table for some in r["keywords"] for k in some})))
     docs = docs.withColumn("n_words", F.when(F.trim("__text") == "", 0).otherwise(F.size("__words")).cast("long"))
     docs = docs.withColumn("__keys", F.array_intersect("__words", keywords)).drop("__words")
     word = F.col("__text")
@@ -187,7 +195,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
         some = some | word.contains(f" {phrase} ")
     base = places(word, F.lit(f"(?<= )({'|'.join(PHRASES)})(?= )"))
     docs = docs.withColumn("__base", F.when(some, base))
-    active = F.filter(every, lambda r: F.array_contains("__keys", r["keyword"]))
+    active = F.filter(every, lambda r: F.forall(r["keywords"], lambda some: F.arrays_overlap("__keys", some)))
     found = F.flatten(F.transform(active, lambda r: F.transform(places(word, r["pattern"]), lambda p: F.struct(
         p["start"].alias("start"), (-p["end"]).alias("back"), r["priority"].alias("priority"), r["label"].alias("label"), r["confidence"].alias("confidence")))))
     docs = docs.withColumn("__found", F.when(F.size("__keys") > 0, resolved(F.array_sort(found))))

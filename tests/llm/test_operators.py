@@ -3,12 +3,14 @@
 import hashlib
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkwise.llm import license_rules
 from linkwise.llm.components import components
 from linkwise.llm.jaccard_join import near_duplicates
 from linkwise.llm.license_rules import PHRASES, rules, scan_licenses
@@ -187,6 +189,38 @@ def test_license_phrases_and_rules(spark, docs):
     assert scan_licenses(docs).count() == len(ROWS)
 
 
+def test_short_license_names(spark):
+    texts = {"Licensed under MIT": "mit", "under the MIT licence": "mit", "SPDX-License-Identifier: 0BSD": "0bsd", "licensed under 0BSD": "0bsd",
+             "released under GPL2": "gpl-2.0", "released under the GPLv3.": "gpl-3.0", "licensed under LGPL3": "lgpl-3.0",
+             "covered by the LGPLv2.1": "lgpl-2.1", "licensed under Apache2": "apache-2.0", "licensed under the Mozilla Public License v2.0": "mpl-2.0"}
+    got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["labels"] for i in range(len(texts))] == list(texts.values())
+
+
+def matches(pattern):
+    """All texts that a license pattern matches, with one digit for any."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|([^(?])(\?)", pattern)
+    if not part:
+        return {pattern}
+    options = part[1].split("|") if part[1] is not None else list(part[3].replace("0-9", "7")) if part[3] else [part[5]]
+    options += [""] if part[2] or part[4] or part[6] else []
+    return set().union(*(matches(pattern[:part.start()] + o + pattern[part.end():]) for o in options))
+
+
+def test_keywords_hide_no_license(spark, monkeypatch):
+    """Every name of every license in every form, and every signature, is found as if all rules ran on all texts."""
+    forms = [sorted(matches(line.split(None, 2)[2])) for line in license_rules.FORMS.strip().splitlines()]
+    every, per_form = rules(), len(license_rules.LICENSES.strip().splitlines())
+    names = [sorted(matches(r["pattern"][7:-6].removesuffix(" licen[cs]e"))) for r in every[3 * per_form:4 * per_form]]
+    texts = [form[i % len(form)].replace("{}", name) for form in forms for i, name in enumerate(n for some in names for n in some)]
+    texts += [text for r in every[4 * per_form:] for text in sorted(matches(r["pattern"][7:-6]))]
+    df = spark.createDataFrame([(i, f"always {text}") for i, text in enumerate(texts)], "doc_id long, text string").repartition(8)
+    gated = by_id(scan_licenses(df))
+    monkeypatch.setattr(license_rules, "rules", lambda: [r | {"keywords": [["always"]]} for r in every])
+    assert gated == by_id(scan_licenses(df))
+    assert all(r["labels"] and r["score"] > 0 for r in gated.values())
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs TOKENIZER_DIR")
 def test_token_ids_equal_the_library(spark):
     import random
