@@ -23,7 +23,8 @@ from linkwise.llm.words import LOWER, chunks, text_bytes
 #: Labelled documents of each class that training reads.
 SAMPLE = 3000
 #: A term needs so many different words before it in toxic texts (copies of one text show the same), and it must be
-#: so many times as frequent there as in clean texts. Kinds of hits need a lift too.
+#: so many times as frequent there as in clean texts, in all places or in those outside quotations: clean texts quote
+#: insults. Kinds of hits need a lift too.
 MIN_PLACES = 6
 MIN_LIFT = 50
 MIN_KIND_LIFT = 15
@@ -33,6 +34,7 @@ STEMS = range(4, 11)
 FUZZY_LENGTH = 5
 #: Bytes on either side of a hit that tell quotation from abuse.
 CONTEXT = 60
+MARKS = re.compile("\"|“|”|«|»".encode())
 REPORTING = re.compile(rb"\b(?:said|says|called|quot\w+|wrote|term|word|dit|sagte|dijo)\b")
 
 LETTERS = np.zeros(256, bool)
@@ -41,21 +43,36 @@ LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 KINDS = 5
 
 
-def words_of(text: str) -> list[str]:
+def words_of(text: str) -> list[tuple[str, bool]]:
+    """Words, and whether each stands free or is quoted."""
     data = LOWER[np.frombuffer(text.encode(), np.uint8)].tobytes()
-    return [w.decode() for w in re.findall(rb"[0-9a-z\x80-\xff]+", data)]
+    plain = not MARKS.search(data) and not REPORTING.search(data)
+    return [(m[0].decode(), plain or not in_quotes(data[max(0, m.start() - CONTEXT):m.start()], data[m.end():m.end() + CONTEXT]))
+            for m in re.finditer(rb"[0-9a-z\x80-\xff]+", data)]
+
+
+def stems_of(word: str) -> list[str]:
+    return [word[:n] for n in STEMS if n <= len(word)]
 
 
 def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
     """Stems and words that occur almost only in toxic texts; a longer one only if no stem of it does."""
-    places = set()
+    places, free_places = set(), set()
     for text in toxic:
         words = words_of(text)
-        places.update((before, word[:n]) for before, word in zip(["", *words], words, strict=False) for n in STEMS if n <= len(word))
-    bad = Counter(stem for _, stem in places)
+        for (before, _), (word, free) in zip([("", True), *words], words, strict=False):
+            found = [(before, s) for s in stems_of(word)]
+            places.update(found)
+            free_places.update(found if free else ())
+    bad, free_bad = (Counter(s for _, s in some) for some in (places, free_places))
     bad = {s: n for s, n in bad.items() if n >= MIN_PLACES}
-    good = Counter(s for text in clean for s in {w[:n] for w in words_of(text) for n in STEMS if n <= len(w)} & bad.keys())
-    sure = {s: n for s, n in bad.items() if n / len(toxic) >= MIN_LIFT * (good[s] + 0.5) / len(clean)}
+    good, free_good = Counter(), Counter()
+    for text in clean:
+        words = set(words_of(text))
+        good.update({s for w, _ in words for s in stems_of(w)} & bad.keys())
+        free_good.update({s for w, free in words if free for s in stems_of(w)} & bad.keys())
+    lifted = lambda n, m: n / len(toxic) >= MIN_LIFT * (m + 0.5) / len(clean)
+    sure = {s: n for s, n in bad.items() if lifted(n, good[s]) or lifted(free_bad[s], free_good[s])}
     terms: set[str] = set()
     for s in sure:
         if not any(s[:n] in sure for n in range(STEMS.start, len(s))):
@@ -158,8 +175,7 @@ def hits(texts: list[bytes], automaton: TermAutomaton) -> np.ndarray:
 
 def in_quotes(before: bytes, after: bytes) -> bool:
     before, after = before.rpartition(b"\n")[2], after.partition(b"\n")[0]
-    marks = lambda s: s.count(b'"') + s.count("“".encode()) + s.count("”".encode()) + s.count("«".encode()) + s.count("»".encode())
-    return bool(marks(before) and marks(after)) or bool(REPORTING.search(before))
+    return bool(MARKS.search(before) and MARKS.search(after)) or bool(REPORTING.search(before))
 
 
 class ToxicityModel:
@@ -171,9 +187,10 @@ class ToxicityModel:
         self.automaton = TermAutomaton(self.terms)
         self.trusted = np.ones(KINDS)
         counts = [self.count([t.encode() for t in half[1::2]]) for half in (toxic, clean)]
-        rate = [((c.sum(axis=1) > 0).sum(axis=0) + 0.1) / (len(c) + 1) for c in counts]
+        # Of all hits, and of the free ones alone.
+        rate = [((np.stack([c.sum(axis=1), c[:, 0]], axis=1) > 0).sum(axis=0) + 0.1) / (len(c) + 1) for c in counts]
         # A kind that training never met is trusted: misspellings are rarer than the terms themselves.
-        self.trusted = ((rate[0] >= MIN_KIND_LIFT * rate[1]) | (rate[1] * (len(counts[1]) + 1) < 1)).astype(float)
+        self.trusted = ((rate[0] >= MIN_KIND_LIFT * rate[1]) | (rate[1] * (len(counts[1]) + 1) < 1)).any(axis=0).astype(float)
         y = np.repeat([1.0, 0.0], [len(c) for c in counts])
         x = np.column_stack([np.ones(len(y)), self.features(np.concatenate(counts))])
         self.weights, ridge = np.array([-3.0, 4.0, 0.0]), np.diag([0.01, 0.1, 0.1])

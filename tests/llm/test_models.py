@@ -69,6 +69,15 @@ def test_toxic_texts_and_quotations(insults):
     assert plain > 0.5 and misspelt > 0.5 and quoted < 0.5 and empty < 0.5
 
 
+def test_insults_that_clean_texts_quote(insults):
+    """Made-up clean texts that quote a made-up insult don't hide it."""
+    toxic, clean = insults
+    quoting = [f'{text}\nthey said "grumblehead" to me' if i % 10 < 3 else text for i, text in enumerate(clean)]
+    model = ToxicityModel(toxic, quoting)
+    plain, quoted = model.score([b"you grumblehead", b'they said "grumblehead" to me'])
+    assert plain > 0.5 and quoted < 0.5
+
+
 def test_toxicity_of_tables(spark, insults):
     toxic, clean = insults
     rows = [(i, text) for i, text in enumerate([*toxic, *clean, None, ""])]
