@@ -30,7 +30,7 @@ MIN_LIFT = 50
 MIN_KIND_LIFT = 15
 MOST_TERMS = 400
 STEMS = range(4, 11)
-#: Shorter terms must match exactly.
+#: Shorter terms must match exactly; those shorter than any stem only as a whole word.
 FUZZY_LENGTH = 5
 #: Bytes on either side of a hit that tell quotation from abuse.
 CONTEXT = 60
@@ -39,8 +39,12 @@ REPORTING = re.compile(rb"\b(?:said|says|called|quot\w+|wrote|term|word|dit|sagt
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
-#: What a word's end can say: nothing, then a whole term or a stem, each exact or with one edit.
-KINDS = 5
+#: What a word's end can say: nothing, then a whole term or a stem, each exact or with one edit. The last three are a
+#: whole term or a stem whose first letter is edited, and a whole term shorter than any stem. Ordinary words often look
+#: like these, so they need hits in so many toxic texts to be trusted.
+KINDS = 8
+DOUBTFUL = 5
+MIN_SUPPORT = 3
 
 
 def words_of(text: str) -> list[tuple[str, bool]]:
@@ -52,7 +56,8 @@ def words_of(text: str) -> list[tuple[str, bool]]:
 
 
 def stems_of(word: str) -> list[str]:
-    return [word[:n] for n in STEMS if n <= len(word)]
+    """Beginnings of a word; a short word is its own."""
+    return [word[:n] for n in STEMS if n <= len(word)] or [word]
 
 
 def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
@@ -73,14 +78,15 @@ def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
         free_good.update({s for w, free in words if free for s in stems_of(w)} & bad.keys())
     lifted = lambda n, m: n / len(toxic) >= MIN_LIFT * (m + 0.5) / len(clean)
     sure = {s: n for s, n in bad.items() if lifted(n, good[s]) or lifted(free_bad[s], free_good[s])}
+    short = {s for s in sure if len(s) < STEMS.start}
     terms: set[str] = set()
-    for s in sure:
+    for s in sure.keys() - short:
         if not any(s[:n] in sure for n in range(STEMS.start, len(s))):
             # The longest stem found in nearly all the same places says more about what the term is.
             while longer := [x for x in sure if len(x) == len(s) + 1 and x.startswith(s) and sure[x] >= 0.9 * sure[s]]:
                 s = min(longer)
             terms.add(s)
-    return sorted(terms, key=lambda s: (-sure[s], s))[:MOST_TERMS]
+    return [s for some in (terms, short) for s in sorted(some, key=lambda s: (-sure[s], s))[:MOST_TERMS]]
 
 
 class TermAutomaton:
@@ -98,14 +104,17 @@ class TermAutomaton:
             whole[node] = len(term)
         longest = self.longest_below(trie, whole)
         letters = sorted({b for node in trie for b in node})
-        # A state: places in the trie with the edits used so far, and the best stem found on the way.
+        # A state: places in the trie, each with 0 for no edit so far, 1 for one, 2 for one of the first letter, and the
+        # best stem found on the way, 3 for none.
         start = self.grown({(0, 0)}, trie, longest)
-        states, rows, kinds = {(start, 2): 0}, [], []
-        todo = [(start, 2)]
+        states, rows, kinds = {(start, 3): 0}, [], []
+        todo = [(start, 3)]
         for places, best in todo:
-            ends = [e for node, e in places if node in whole and (e == 0 or whole[node] >= FUZZY_LENGTH)]
+            ends = [e for node, e in places if whole.get(node, 0) >= (FUZZY_LENGTH if e else STEMS.start)]
+            short = any(e == 0 and 0 < whole.get(node, 0) < STEMS.start for node, e in places)
             best = min([best, *ends])
-            kinds.append(1 + min(ends) if ends else (0, 3, 4)[(2, 0, 1).index(best)])
+            end = min([3, *ends])
+            kinds.append(1 + end if end < 2 else 3 + best if best < 2 else 5 if end == 2 else 6 if best == 2 else 7 if short else 0)
             row = np.zeros(256, np.int32)
             for byte in [None, *letters]:
                 after = self.grown({(n, x) for node, e in places for n, x in self.steps(trie[node], node, e, byte)}, trie, longest)
@@ -129,15 +138,16 @@ class TermAutomaton:
         """Read one byte: as it stands, in place of another, or as one too many."""
         if byte in children:
             yield children[byte], edits
-        if edits == 0 and node:  # a first letter is never wrong, which spares most chance hits
-            yield from ((n, 1) for n in children.values())
-            yield node, 1
+        if edits == 0:
+            edit = 1 if node else 2
+            yield from ((n, edit) for n in children.values())
+            yield node, edit
 
     @staticmethod
     def grown(places: set[tuple[int, int]], trie: list[dict[int, int]], longest: list[int]) -> frozenset:
         """Also skip one letter of a term; places that a cheaper one covers or that can't match go."""
-        places = places | {(n, 1) for node, e in places if e == 0 and node for n in trie[node].values()}
-        return frozenset((n, e) for n, e in places if e == 0 or (n, 0) not in places and longest[n] >= FUZZY_LENGTH)
+        places = places | {(n, 1 if node else 2) for node, e in places if e == 0 for n in trie[node].values()}
+        return frozenset((n, e) for n, e in places if e == 0 or longest[n] >= FUZZY_LENGTH and not any((n, x) in places for x in range(e)))
 
     def read(self, buf: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Kind of every word."""
@@ -188,9 +198,10 @@ class ToxicityModel:
         self.trusted = np.ones(KINDS)
         counts = [self.count([t.encode() for t in half[1::2]]) for half in (toxic, clean)]
         # Of all hits, and of the free ones alone.
-        rate = [((np.stack([c.sum(axis=1), c[:, 0]], axis=1) > 0).sum(axis=0) + 0.1) / (len(c) + 1) for c in counts]
-        # A kind that training never met is trusted: misspellings are rarer than the terms themselves.
-        self.trusted = ((rate[0] >= MIN_KIND_LIFT * rate[1]) | (rate[1] * (len(counts[1]) + 1) < 1)).any(axis=0).astype(float)
+        bad, good = ((np.stack([c.sum(axis=1), c[:, 0]], axis=1) > 0).sum(axis=0) for c in counts)
+        lifted = (bad + 0.1) / (len(counts[0]) + 1) >= MIN_KIND_LIFT * (good + 0.1) / (len(counts[1]) + 1)
+        # Misspellings are rarer than the terms themselves, so a kind that training never met is trusted, unless doubtful.
+        self.trusted = np.where(np.arange(KINDS) < DOUBTFUL, lifted | (good == 0), lifted & (bad >= MIN_SUPPORT)).any(axis=0).astype(float)
         y = np.repeat([1.0, 0.0], [len(c) for c in counts])
         x = np.column_stack([np.ones(len(y)), self.features(np.concatenate(counts))])
         self.weights, ridge = np.array([-3.0, 4.0, 0.0]), np.diag([0.01, 0.1, 0.1])

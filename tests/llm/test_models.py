@@ -38,7 +38,7 @@ def edits(a, b):
 
 
 def test_automaton_by_edit_distance():
-    """Exact terms and those one edit away, whose first letter must be right."""
+    """Exact terms and those one edit away, whose first letter is right."""
     terms = ["grumble", "grunt", "snark"]
     automaton = TermAutomaton(terms)
     rng = random.Random(8)
@@ -51,6 +51,15 @@ def test_automaton_by_edit_distance():
         assert (kind == 1) == (near == 0) and (near != 1 or kind in (2, 3)), (word, kind, near)
 
 
+def test_automaton_tells_wrong_first_letters_and_short_terms():
+    automaton = TermAutomaton(["grumble", "snark", "zif"])
+    kinds = {"grumble": 1, "grumblr": 2, "grumbles": 2, "grumblesome": 3, "6rumble": 5, "rumble": 5, "xgrumble": 5, "6rumbles": 6, "nark": 5, "6rumblr": 0,
+             "zif": 7, "zifs": 0, "if": 0, "xif": 0}
+    data, end = np.frombuffer("\n".join(kinds).encode(), np.uint8), np.cumsum([len(w) + 1 for w in kinds]) - 1
+    found = automaton.read(data, end - [len(w) for w in kinds], end).tolist()
+    assert dict(zip(kinds, found, strict=True)) == kinds
+
+
 @pytest.fixture(scope="module")
 def insults():
     """Made-up texts; the toxic ones hold made-up insults."""
@@ -78,6 +87,15 @@ def test_insults_that_clean_texts_quote(insults):
     assert plain > 0.5 and quoted < 0.5
 
 
+def test_doubtful_hits_need_support(insults):
+    """Made-up insults with a wrong first letter, or of three letters, count if toxic texts show such and clean ones don't."""
+    toxic, clean = insults
+    tricky = [f"{text} {'6nr'[i % 3]}rumblehead" if i % 4 == 1 else f"{text} zif" for i, text in enumerate(toxic)]
+    shown = ToxicityModel(tricky, clean).score([b"you 9rumblehead", b"you zif"])
+    unseen = ToxicityModel(toxic, clean).score([b"you 9rumblehead", b"you zif"])
+    assert (shown > 0.5).all() and (unseen < 0.5).all()
+
+
 def test_toxicity_of_tables(spark, insults):
     toxic, clean = insults
     rows = [(i, text) for i, text in enumerate([*toxic, *clean, None, ""])]
