@@ -29,7 +29,12 @@ EXCERPT = 1024
 EPOCHS = 6
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and signs such as fractions that only look like them to a pattern.
+LETTERLIKE = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in LETTERLIKE.finditer(text))
 
 
 class ByteNet:
@@ -110,7 +115,8 @@ def train_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
                     sample: int = SAMPLE) -> ByteNet | None:
     """A network trained on at most ``sample`` documents of each language, chosen by a hash of their ids.
 
-    Rows without a language or text don't count. Without any, the result is None.
+    Training reads ``EXCERPT`` characters of each, from a place that the hash picks; whole texts are read when they are
+    identified. Rows without a language or text don't count. Without any, the result is None.
     """
     order = F.xxhash64(id_col)
     rows = labelled.where(low_hash(labelled, lang_col, order, sample) & (F.length(text_col) > 0)).withColumn("__order", order)
@@ -140,7 +146,7 @@ def identify_language(docs: DataFrame, net: ByteNet | None, text_col: str = "tex
             texts = text_bytes(batch[text_col])
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             for a, b in chunks(texts, 1 << 20):
-                known = [i for i in range(a, b) if net and LETTER.search(texts[i].decode())]
+                known = [i for i in range(a, b) if net and has_letter(texts[i].decode())]
                 if known:
                     p = net.predict([texts[i] for i in known])
                     for i, best, score in zip(known, p.argmax(axis=1).tolist(), p.max(axis=1).tolist(), strict=True):

@@ -90,10 +90,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.min(F.struct("off", "rank")).alias("e"), F.first(F.col("wanted") - F.col("before")).alias("none"), F.first("last_step").alias("last_step"))
     # Taking nothing of the last step may come nearer than taking its first document.
     cutoff = F.when(F.col("none") < F.col("e.off"), F.col("last_step") / STEPS - 1e-12).otherwise(F.col("e.rank"))
-    plan = planned(plan, "source", edge.select("source", cutoff.alias("cutoff")))
+    plan = planned(plan, "source", edge.select("source", cutoff.alias("__cutoff")))
     out = planned(docs.withColumn("size", size), source_col, plan)
-    copies = F.floor(ratio) + F.when(rank(F.col("size"), draw) <= F.col("cutoff"), 1).otherwise(0)
-    return out.withColumn("copies", copies.cast("int")).drop("cutoff")
+    copies = F.floor(ratio) + F.when(rank(F.col("size"), draw) <= F.col("__cutoff"), 1).otherwise(0)
+    return out.withColumn("copies", copies.cast("int")).drop("__cutoff")
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:

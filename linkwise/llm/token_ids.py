@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkwise.llm.words import LOWER, SPACE, chunks, span_hashes, text_bytes
 
-#: Fragments that a process remembers; beyond it the process starts anew, so memory is bounded.
-MOST_KEPT = 1_000_000
+#: Bytes of fragments' hashes and ids that a process remembers; beyond it the process starts anew, so memory is bounded.
+MOST_KEPT = 16 << 20
+#: Bytes of text that are encoded at once.
+AT_ONCE = 1 << 19
 #: Latin letters that are one word together, with nothing to normalize but case.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Byte-level vocabularies write bytes without a visible Latin-1 sign as the code points from 256 on, in order.
@@ -93,22 +95,32 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids = Pool(np.uint32)
 
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of every hash in ``ids``, -1 for one not seen yet."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.number[at], -1)
+
     def encode(self, buf: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Number of every fragment in ``ids``."""
         which, distinct = pd.factorize(span_hashes(buf, start, end))
-        if len(self.known) > MOST_KEPT:
+        if self.hashes.nbytes + self.number.nbytes + self.ids.data.nbytes + self.ids.at.nbytes > MOST_KEPT:
             self.forget()
-        distinct = distinct.tolist()
-        new = [i for i, h in enumerate(distinct) if h not in self.known]
-        if new:
+        number = self.known(distinct)
+        new = np.flatnonzero(number < 0)
+        if len(new):
             first = np.zeros(len(distinct), np.int64)
             first[which[::-1]] = np.arange(len(which))[::-1]
+            number[new] = len(self.ids.at) - 1 + np.arange(len(new))
             self.learn([buf[a:b].tobytes() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
-            self.known.update(zip([distinct[i] for i in new], range(len(self.known), len(self.known) + len(new)), strict=True))
-        return np.array([self.known[h] for h in distinct], np.int64)[which]
+            hashes = np.append(self.hashes, distinct[new])
+            order = np.argsort(hashes, kind="stable")
+            self.hashes, self.number = hashes[order], np.append(self.number, number[new])[order]
+        return number[which]
 
     def learn(self, parts: list[bytes]) -> None:
         words = [part.decode() for part in parts]
@@ -155,7 +167,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         known = encoder(shared.value)
         for batch in batches:
             texts = text_bytes(batch["text"])
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, AT_ONCE):
                 buf = np.frombuffer(b"\n".join(texts[a:b]) + b"\n", np.uint8)
                 start, end = fragments(buf, cut)
                 which = known.encode(buf, start, end)

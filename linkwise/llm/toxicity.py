@@ -28,7 +28,6 @@ SAMPLE = 3000
 MIN_PLACES = 6
 MIN_LIFT = 50
 MIN_KIND_LIFT = 15
-MOST_TERMS = 400
 STEMS = range(4, 11)
 #: Shorter terms must match exactly; those shorter than any stem only as a whole word.
 FUZZY_LENGTH = 5
@@ -86,11 +85,14 @@ def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
             while longer := [x for x in sure if len(x) == len(s) + 1 and x.startswith(s) and sure[x] >= 0.9 * sure[s]]:
                 s = min(longer)
             terms.add(s)
-    return [s for some in (terms, short) for s in sorted(some, key=lambda s: (-sure[s], s))[:MOST_TERMS]]
+    return sorted(terms | short, key=lambda s: (-sure[s], s))
 
 
 class TermAutomaton:
-    """Reads words byte by byte: ``table[state, byte]`` is the next state, ``kind[state]`` what a word ending there is."""
+    """Reads words byte by byte: ``table[state, letter[byte]]`` is the next state, ``kind[state]`` what a word ending there is.
+
+    Bytes that no term holds share a column of the table, so it stays small however many terms there are.
+    """
 
     def __init__(self, terms: list[str]):
         trie: list[dict[int, int]] = [{}]
@@ -104,6 +106,8 @@ class TermAutomaton:
             whole[node] = len(term)
         longest = self.longest_below(trie, whole)
         letters = sorted({b for node in trie for b in node})
+        self.letter = np.zeros(256, np.uint8)
+        self.letter[letters] = np.arange(1, len(letters) + 1)
         # A state: places in the trie, each with 0 for no edit so far, 1 for one, 2 for one of the first letter, and the
         # best stem found on the way, 3 for none.
         start = self.grown({(0, 0)}, trie, longest)
@@ -115,16 +119,16 @@ class TermAutomaton:
             best = min([best, *ends])
             end = min([3, *ends])
             kinds.append(1 + end if end < 2 else 3 + best if best < 2 else 5 if end == 2 else 6 if best == 2 else 7 if short else 0)
-            row = np.zeros(256, np.int32)
+            row = []
             for byte in [None, *letters]:
                 after = self.grown({(n, x) for node, e in places for n, x in self.steps(trie[node], node, e, byte)}, trie, longest)
                 key = after, best
                 if key not in states:
                     states[key] = len(todo)
                     todo.append(key)
-                row[slice(None) if byte is None else byte] = states[key]
+                row.append(states[key])
             rows.append(row)
-        self.table, self.kind = np.array(rows), np.array(kinds, np.uint8)
+        self.table, self.kind = np.array(rows, np.int32), np.array(kinds, np.uint8)
 
     @staticmethod
     def longest_below(trie: list[dict[int, int]], whole: dict[int, int]) -> list[int]:
@@ -155,7 +159,7 @@ class TermAutomaton:
         live, state, at = np.arange(len(start)), np.zeros(len(start), np.int32), start
         dead = self.dead()
         while len(live):
-            state = self.table[state, buf[at]]
+            state = self.table[state, self.letter[buf[at]]]
             at = at + 1
             over = at == end[live]
             out[live[over]] = self.kind[state[over]]

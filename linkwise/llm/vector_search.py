@@ -16,6 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,13 +81,16 @@ class MultiIndex:
         return rows[np.bitwise_count(self.codes[rows] ^ code).sum(axis=1) <= radius]
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors times powers of two that bring their largest components near 1, so that no square overflows or vanishes."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Ids and double vectors that have a direction and the table's most frequent length."""
+    """Ids and double vectors that have a direction."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (size[0] if size else 0))
+    return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
 def nearest_vectors(vectors: DataFrame, queries: F.Column, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -97,13 +101,17 @@ def nearest_vectors(vectors: DataFrame, queries: F.Column, id_col: str = "vec_id
     smaller id. The search is approximate: it may miss a neighbour whose code lies beyond the learnt radius. Blocks that
     hold fewer codes within it are searched farther, so a query gets ``nearest`` rows if the table has them.
 
-    Rows take no part if the id or the vector is null, the vector is zero, holds nulls or non-finite values, or has an
-    unusual length. A query's own id is never its neighbour. Of repeated ids every row is a candidate, while the one with the
+    Rows take no part if the id or the vector is null, or the vector is zero or holds nulls or non-finite values. Only
+    vectors of the same length are compared; those of unusual lengths are few, so they are compared one by one, without
+    codes. A query's own id is never its neighbour. Of repeated ids every row is a candidate, while the one with the
     smallest vector asks. Empty tables give an empty result; other columns aren't used.
     """
     rows = usable(vectors, id_col, vector_col)
-    sample = [r[0] for r in rows.orderBy(F.xxhash64("id"), "vector").limit(SAMPLE).select("vector").collect()]
-    learnt = Codes(np.array(sample), nearest) if sample else None
+    size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    usual = size[0] if size else 0
+    sample = rows.where(F.size("vector") == usual).orderBy(F.xxhash64("id"), "vector").limit(SAMPLE)
+    sample = [r[0] for r in sample.select("vector").collect()]
+    learnt = Codes(scaled(np.array(sample)), nearest) if sample else None
     asked = rows.where(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     n_rows = max(1, math.ceil(rows.count() / block))
     n_asked = max(1, math.ceil(asked.count() / block))
@@ -112,19 +120,28 @@ def nearest_vectors(vectors: DataFrame, queries: F.Column, id_col: str = "vec_id
         table = table.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(n_own)).cast("int"))
         return table.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("asked_block", "row_block")
 
+    def candidates(code: np.ndarray, index: MultiIndex, others: np.ndarray) -> np.ndarray:
+        """Rows of ``others`` within the learnt radius of ``code``, or a wider one if they are too few."""
+        enough = min(nearest, int(others.sum()))
+        for radius in range(learnt.radius, 8 * len(code) + len(code), len(code)):
+            found = index.within(code, radius)
+            found = found[others[found]]
+            if len(found) >= enough:
+                break
+        return found
+
     def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
         out: list[tuple[int, int, float]] = []
-        if len(asked) and len(rows):
-            matrix = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
-            ids, vectors, questions = rows["id"].to_numpy(), matrix(rows), matrix(asked)
-            norms, index = np.sqrt((vectors * vectors).sum(axis=1)), MultiIndex(learnt.encode(vectors))
-            for query, code, vector in zip(asked["id"].to_pylist(), learnt.encode(questions), questions, strict=True):
-                enough = min(nearest, int((ids != query).sum()))
-                for radius in range(learnt.radius, 8 * len(code) + len(code), len(code)):
-                    found = index.within(code, radius)
-                    found = found[ids[found] != query]
-                    if len(found) >= enough:
-                        break
+        sizes = [pc.list_value_length(t["vector"]).to_numpy() for t in (asked, rows)]
+        for size in np.intersect1d(*sizes).tolist():
+            one, other = (t.filter(n == size) for t, n in zip((asked, rows), sizes, strict=True))
+            questions, vectors = (scaled(t["vector"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)) for t in (one, other))
+            ids, norms = other["id"].to_numpy(), np.sqrt((vectors * vectors).sum(axis=1))
+            if size == usual:
+                index, codes = MultiIndex(learnt.encode(vectors)), learnt.encode(questions)
+            for i, (query, vector) in enumerate(zip(one["id"].to_pylist(), questions, strict=True)):
+                others = ids != query
+                found = candidates(codes[i], index, others) if size == usual else np.flatnonzero(others)
                 # Row by row sums, unlike a matrix product, give equal vectors equal scores.
                 score = (vectors[found] * vector).sum(axis=1) / (norms[found] * np.sqrt((vector * vector).sum()))
                 if len(found) > nearest:

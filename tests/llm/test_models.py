@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwise.llm.language_id import identify_language, train_languages
-from linkwise.llm.toxicity import TermAutomaton, ToxicityModel, score_toxicity, train_toxicity
+from linkwise.llm.toxicity import TermAutomaton, ToxicityModel, learn_terms, score_toxicity, train_toxicity
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["schr", "ung", "eit", "ver", "ö"], "cc": ["qu", "eau", "é", "oi", "ss"]}
 
@@ -26,6 +26,8 @@ def test_languages_of_held_out_texts(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 + 3!"), (4, prose(rng, "bb", 20_000))], "doc_id long, text string")
     assert [r["lang_pred"] for r in identify_language(odd, net).orderBy("doc_id").collect()] == ["und", "und", "und", "bb"]
     assert {r["lang_pred"] for r in identify_language(odd, train_languages(df.limit(0))).collect()} == {"und"}
+    signs = spark.createDataFrame([(i, t) for i, t in enumerate(["½", "x²", "①", "Ⅷ", "3 é"])], "doc_id long, text string")
+    assert [r["lang_pred"] == "und" for r in identify_language(signs, net).orderBy("doc_id").collect()] == [True, False, True, True, False]
 
 
 def edits(a, b):
@@ -60,6 +62,18 @@ def test_automaton_tells_wrong_first_letters_and_short_terms():
     assert dict(zip(kinds, found, strict=True)) == kinds
 
 
+def test_all_learnt_terms_are_found():
+    """Many made-up insults; each stands in several places of the toxic texts only."""
+    rng = random.Random(11)
+    insults = sorted({"".join(rng.choice("bdfgjpvz") + rng.choice("aeiou") for _ in range(3)) for _ in range(900)})
+    toxic = [" ".join(x for w in rng.sample(insults, 40) for x in (prose(rng, "aa", 1), w)) for _ in range(400)]
+    terms = learn_terms(toxic, [prose(rng, "aa", 10) for _ in range(4000)])
+    automaton = TermAutomaton(terms)
+    data, end = np.frombuffer("\n".join(insults).encode(), np.uint8), np.cumsum([len(w) + 1 for w in insults]) - 1
+    assert len(terms) > 400
+    assert (automaton.read(data, end - [len(w) for w in insults], end) > 0).all()
+
+
 @pytest.fixture(scope="module")
 def insults():
     """Made-up texts; the toxic ones hold made-up insults."""

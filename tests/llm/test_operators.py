@@ -268,3 +268,37 @@ def test_hashes_are_stable():
     one, two = Batch([b"a bb a", b"", b"bb"]), Batch([b"bb a"])
     assert one.hashes()[[0, 1]].tolist() == two.hashes()[[1, 0]].tolist() and one.n_words.tolist() == [3, 0, 1]
     assert hashlib.sha256(one.hashes().tobytes()).hexdigest() == hashlib.sha256(Batch([b"a bb a", b"", b"bb"]).hashes().tobytes()).hexdigest()
+
+
+def test_nearest_of_extreme_and_unusual_vectors(spark):
+    vectors = {1: [1e200, 1e200], 2: [1e-200, 1.1e-200], 3: [1.0, -1.0], 4: [5e-324, 5e-324], 5: [1.0, 2.0, 3.0], 6: [3.0, 2.0, 1.0], 7: [-1e200, 1e-200], 8: [2.0]}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_vectors(df, F.lit(True), nearest=2).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], round(r["score"], 6)))
+    side = round(2.1 / math.sqrt(2 * 2.21), 6)
+    assert got[1] == [(4, 1.0), (2, side)] and got[4] == [(1, 1.0), (2, side)] and got[2] == [(1, side), (4, side)]
+    assert got[5] == [(6, round(10 / 14, 6))] and got[6] == [(5, round(10 / 14, 6))] and 8 not in got
+    assert got[7][0] == (2, round(-1 / math.sqrt(2.21), 6)) and len(got[7]) == 2
+
+
+def test_mix_keeps_columns_with_clashing_names(docs):
+    clashing = docs.select("doc_id", "text", "source", F.lit(7).alias("cutoff"), F.lit(8).alias("rank"))
+    mixed = mix_sources(clashing)
+    assert mixed.where("cutoff = 7 AND rank = 8").count() == len(ROWS)
+
+
+def test_encoder_that_forgets_still_encodes(docs, spark, monkeypatch):
+    from linkwise.llm import token_ids
+
+    want = {r["doc_id"]: (r["ids"], r["decoded"]) for r in encode(docs, TOKENIZER).collect()}
+    texts = [(t or "").encode() for _, t, *_ in ROWS]
+    with open(TOKENIZER, encoding="utf-8") as f:
+        spec = f.read()
+    small, cut = token_ids.Encoder(spec), token_ids.cut_table(spec)
+    monkeypatch.setattr(token_ids, "MOST_KEPT", 20_000)
+    for (i, *_), text in zip(ROWS, texts, strict=True):
+        buf = np.frombuffer(text + b"\n", np.uint8)
+        number = small.encode(buf, *token_ids.fragments(buf, cut))
+        ids, _ = small.ids.fetch(number)
+        assert ids.tobytes() == bytes(want[i][0]), i
