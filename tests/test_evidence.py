@@ -5,6 +5,7 @@ import math
 import pytest
 
 from linkwise.operators.evidence import author_overlap, neighbour_evidence
+from linkwise.operators.history import evidence_as_of
 from linkwise.plans import evidence
 from tests.conftest import duck, same_rows
 
@@ -12,8 +13,9 @@ from tests.conftest import duck, same_rows
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(evidence.author_overlap_features, evidence.AUTHOR_OVERLAP_SQL),
                                      (evidence.neighbour_features, evidence.NEIGHBOUR_EVIDENCE_SQL),
+                                     (evidence.evidence_as_of_year, evidence.EVIDENCE_AS_OF_YEAR_SQL),
                                      (evidence.suggest_citations, evidence.SUGGEST_CITATIONS_SQL)],
-                         ids=["authors", "neighbours", "suggestions"])
+                         ids=["authors", "neighbours", "as-of", "suggestions"])
 def test_job_equals_sql(spark, data_root, which, job, sql):
     folder = str(data_root / which)
     got = job(spark, folder).toPandas()
@@ -40,3 +42,18 @@ def test_a_pair_never_sees_its_own_label(spark):
     assert got[4, 4] == (1, 1.0, pytest.approx(three), 1)
     assert got[5, 1] == (0, 0.0, 0.0, 0)
     assert got[1, 4] == (1, 0.5, pytest.approx(three), 2)
+
+
+def test_later_links_change_nothing(spark):
+    papers = spark.createDataFrame([(1, 2000), (2, 1998), (3, 1999), (4, 2001), (5, 1999), (6, None)], "paper_id long, year int")
+    links = [(1, 3, 1), (2, 3, 1), (5, 3, 1), (5, 2, 1), (3, 2, 0), (6, 2, 1), (2, 2, 1), (9, 2, 1)]
+    later = [(4, 1, 1), (4, 2, 1), (4, 3, 1), (4, 5, 1)]
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 3), (6, 2), (1, 9), (1, 2)], "source_id long, target_id long")
+    labelled = lambda rows: spark.createDataFrame(rows, "source_id long, target_id long, label int")
+    found = [sorted(map(tuple, evidence_as_of(pairs, labelled(rows), papers).collect()), key=str) for rows in (links, links + later + links)]
+    assert found[0] == found[1]
+    got = {r[:2]: r[2:] for r in found[0]}
+    assert got[1, 2] == (2000, 1, pytest.approx(1 / math.log(3)), 1)  # by paper 3, whose neighbours are 1, 2 and 5
+    assert got[1, 3] == (2000, 0, 0.0, 2) and got[2, 3] == (1998, 0, 0.0, 0)
+    assert got[3, 3] == (1999, 2, pytest.approx(2 / math.log(2)), 2)  # 2 and 5, each with two neighbours
+    assert got[6, 2] == (None, None, None, None) and got[1, 9] == (2000, 0, 0.0, 0)
