@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkwise.functions.text import is_blank
 from linkwise.operators.features import pair_hot_keys
 from linkwise.operators.joins import salted_join
+from linkwise.operators import loops
 from linkwise.sources.tables import read_table
 
 FIRST_YEAR, LAST_YEAR = 1993, 2003
@@ -105,3 +106,8 @@ def missing_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged = _flag_unknown(groups, papers, pair_hot_keys(pairs))
     return (flagged.where(F.col("unknown_source") | F.col("unknown_target"))
             .select("source_id", "target_id", "rows", "unknown_source", "unknown_target"))
+
+
+def citation_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers that cite each other in a circle, and how many later papers each of them cites there."""
+    return loops.citation_loops(read_table(spark, tables_dir, "citations"), read_table(spark, tables_dir, "papers"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkwise.operators import bootstrap
 from linkwise.operators.evaluate import (accuracy, best_threshold, f1_curve, label_pairs, pr_auc, roc_auc,
                                          thinned_curve)
 from linkwise.operators.model import LinkModel
@@ -211,6 +212,11 @@ def ground_truth_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy(labelled_candidate_scores(spark, tables_dir))
 
 
+def accuracy_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and F1 of the candidate predictions, each with the interval that chance leaves open."""
+    return bootstrap.accuracy_intervals(labelled_candidate_scores(spark, tables_dir))
+
+
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of the candidate scores (rank error well under 1%)."""
     return score_quantiles(score_candidates(spark, tables_dir))
