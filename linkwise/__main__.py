@@ -17,7 +17,22 @@ from __future__ import annotations
 import argparse
 import sys
 
-from linkwise.plans import delivery, evidence, features, ingest, joins, quality, scoring, selection, text, training
+from linkwise.plans import (
+    backtest,
+    delivery,
+    evidence,
+    features,
+    ingest,
+    joins,
+    matching,
+    quality,
+    sampling,
+    scoring,
+    selection,
+    text,
+    training,
+)
+from linkwise.streaming import deliveries
 from linkwise.streaming import jobs as streaming
 
 JOBS = {
@@ -73,6 +88,13 @@ JOBS = {
     "author_overlap_features": evidence.author_overlap_features,
     "neighbour_features": evidence.neighbour_features,
     "suggest_citations": evidence.suggest_citations,
+    "evidence_as_of_year": evidence.evidence_as_of_year,
+    "match_new_papers": matching.match_new_papers,
+    "backtest_link_model": backtest.backtest_link_model,
+    "sample_hard_non_links": sampling.sample_hard_non_links,
+    "accuracy_intervals": scoring.accuracy_intervals,
+    "citation_loops": quality.citation_loops,
+    "stream_score_deliveries": deliveries.stream_score_deliveries_job,
     "select_link_model": selection.select_link_model,
     "stream_ingest_node_file": streaming.stream_ingest_node_file_job,
     "stream_vocabulary_counts": streaming.stream_vocabulary_counts_job,
