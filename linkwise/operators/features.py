@@ -135,6 +135,14 @@ def per_side_vocabularies(pair_rows: DataFrame, papers: DataFrame, min_df: int =
     return select_vocabulary(stats, min_df, vocab_size, group_cols=("side", "field"))
 
 
+TOKENS = {f: f"{f}_tokens" for f in FIELDS}
+
+
+def with_tokens(papers: DataFrame) -> DataFrame:
+    """Papers with their tokens in place of their text, for several uses of :func:`per_side_vectors`."""
+    return papers.select("paper_id", "year", *[tokenize(f).alias(c) for f, c in TOKENS.items()])
+
+
 def per_side_vectors(rows: DataFrame, papers: DataFrame, min_df: int = 10, vocab_size: int = 1000,
                      src: str = "source_id", dst: str = "target_id",
                      vocab: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -142,18 +150,19 @@ def per_side_vectors(rows: DataFrame, papers: DataFrame, min_df: int = 10, vocab
 
     Papers are tokenized once and held (spilling to disk) while the four
     vocabularies are fitted and all four vectors are built in one pass; the
-    vectors are written once and the tokens released.
+    vectors are written once and the tokens released. ``papers`` from
+    :func:`with_tokens` are used as they are, and holding them is up to the caller.
     """
-    names = {f: f"{f}_tokens" for f in FIELDS}
-    tokenized = papers.select("paper_id", "year", *[tokenize(f).alias(c) for f, c in names.items()]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    ready = set(TOKENS.values()) <= set(papers.columns)
+    tokenized = papers if ready else with_tokens(papers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cols = {f: F.col(c) for f, c in names.items()}
+        cols = {f: F.col(c) for f, c in TOKENS.items()}
         vocab = vocab if vocab is not None else per_side_vocabularies(rows, tokenized, min_df, vocab_size, src,
                                                                       dst, tokens=cols)
         both = materialize(paper_vectors(tokenized, vocab, tokens=cols), "per-side-vectors")
     finally:
-        tokenized.unpersist()
+        if not ready:
+            tokenized.unpersist()
 
     def side(name: str) -> DataFrame:
         return both.select("paper_id", "year", *[F.col(f"{name}_{f}_vec").alias(f"{f}_vec") for f in FIELDS])

@@ -22,25 +22,16 @@ from linkwise.operators.vocabulary import FIELDS, SIDES, token_columns
 MAX_TERMS = 1_000_000
 
 
-def _tokens_by_field(papers: DataFrame, id_col: str, fields: Sequence[str],
-                     tokens: Mapping[str, Column] | None = None) -> DataFrame:
-    cols = dict(tokens) if tokens is not None else token_columns(fields)
-    per_field = F.array(*[F.struct(F.lit(f).alias("field"), cols[f].alias("tokens")) for f in fields])
-    return papers.select(F.col(id_col), F.inline(per_field))
-
-
 def count_vectors_long(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",
                        fields: Sequence[str] = FIELDS, tokens: Mapping[str, Column] | None = None) -> DataFrame:
     """Long form ``id, field, idx, n``: one row per paper, field and vocabulary term present.
 
-    Tokens outside the vocabulary are ignored; no weighting or normalising. The
-    broadcast join maps tokens to indices inside the scan stage, and the partial
-    aggregation collapses a paper's repeated terms before the shuffle.
+    Tokens outside the vocabulary are ignored; no weighting or normalising. The rows are those of
+    :func:`paper_vectors`, expanded where the paper is, so nothing is shuffled.
     """
-    by_field = _tokens_by_field(papers, id_col, fields, tokens)
-    terms = by_field.select(id_col, "field", F.explode("tokens").alias("term"))
-    indexed = terms.join(F.broadcast(vocab.select("field", "term", "idx")), ["field", "term"])
-    return indexed.groupBy(id_col, "field", "idx").agg(F.count(F.lit(1)).alias("n"))
+    vectors = paper_vectors(papers, vocab, id_col, fields, (), tokens)
+    by_field = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}_vec").alias("vec")) for f in fields])
+    return vectors.select(id_col, F.inline(by_field)).select(id_col, "field", F.explode("vec").alias("idx", "n"))
 
 
 def paper_vectors(papers: DataFrame, vocab: DataFrame, id_col: str = "paper_id",

@@ -141,7 +141,7 @@ def count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The result is the job's own output, so it stays a lazy plan: papers are
     tokenized once for the vocabulary fit and once more while counting, rather
-    than writing and re-reading an output-sized table.
+    than writing and re-reading an output-sized table. Only the fit shuffles.
     """
     papers = _papers(spark, tables_dir)
     vocab = fit_vocabularies(papers, MIN_DF, VOCAB_SIZE)

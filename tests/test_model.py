@@ -118,3 +118,19 @@ def test_fit_job_on_tables_obeys_the_all_zero_law(spark, sf001):
     if row["all_zero"]:
         pos = int((feats["label"] == 1).sum())
         assert math.isclose(row["intercept"], math.log(pos / (len(feats) - pos)), abs_tol=1e-4)
+
+
+def test_ten_iterations_never_end_above_the_start(spark, sf001):
+    from linkwise.plans.features import pair_features_per_side
+    from linkwise.plans.training import fit_link_model_ten_iterations
+
+    found = fit_link_model_ten_iterations(spark, sf001)
+    assert found.columns == ["intercept", "coef_abstract", "coef_title", "coef_year", "n_train", "all_zero"]
+    row, = found.collect()
+    rows = training_rows(pair_features_per_side(spark, sf001)).toPandas()
+    x, y = rows[["abstract_dist", "title_dist", "year_diff"]].to_numpy(float), rows["label"].to_numpy(float)
+    beta, start = np.array([row.coef_abstract, row.coef_title, row.coef_year]), math.log(y.sum() / (1 - y).sum())
+    assert row.n_train == len(y) and row.all_zero == (not beta.any())
+    assert _objective(beta, row.intercept, x, y) <= _objective(np.zeros(3), start, x, y) + 1e-9
+    if row.all_zero:
+        assert row.intercept == pytest.approx(start)
