@@ -89,6 +89,7 @@ JOBS = {
     "neighbour_features": evidence.neighbour_features,
     "suggest_citations": evidence.suggest_citations,
     "evidence_as_of_year": evidence.evidence_as_of_year,
+    "research_communities": evidence.research_communities,
     "match_new_papers": matching.match_new_papers,
     "backtest_link_model": backtest.backtest_link_model,
     "sample_hard_non_links": sampling.sample_hard_non_links,
