@@ -21,6 +21,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: label, keywords, and how the license is named, in words. Every possible name holds one of the keywords as a word.
 #: <2> is a version number, as in "2", "v2" or "version 2", apart from the word before it or not; <2?> can be missing.
+#: <port> is what may follow the version of a Creative Commons license.
 LICENSES = """
 apache-2.0    apache,apache2,apachev2       apache(?: software)?(?: license)?<2>(?: 0)?
 apache-1.1    apache,apache1,apachev1       apache(?: software)?(?: license)?<1> 1
@@ -68,32 +69,42 @@ ofl-1.1       ofl,ofl1,oflv1                (?:sil )?ofl<1?>(?: 1)?
 ofl-1.1       sil                           sil open font license<1?>(?: 1)?
 odbl-1.0      database                      open(?: data commons open)? database license<1?>(?: 0)?
 cc0-1.0       cc0                           cc0(?: 1 0)?
-cc-by-sa      cc                            cc by sa(?: [1234] [05])?
-cc-by-nc-sa   cc                            cc by nc sa(?: [1234] [05])?
-cc-by-nc-nd   cc                            cc by nc nd(?: [1234] [05])?
-cc-by-nc      cc                            cc by nc(?: [1234] [05])?
-cc-by-nd      cc                            cc by nd(?: [1234] [05])?
-cc-by         cc                            cc by(?: [1234] [05])?
-cc-by-sa      creative                      creative commons attribution share ?alike(?: [1234] [05])?
-cc-by-nc-sa   creative                      creative commons attribution non ?commercial share ?alike(?: [1234] [05])?
-cc-by-nc-nd   creative                      creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1234] [05])?
-cc-by-nc      creative                      creative commons attribution non ?commercial(?: [1234] [05])?
-cc-by-nd      creative                      creative commons attribution no ?deriv(?:ative)?s(?: [1234] [05])?
-cc-by         creative                      creative commons attribution(?: [1234] [05])?
+cc-by-sa      cc                            cc by sa(?: [1234] [05])?<port>
+cc-by-nc-sa   cc                            cc by nc sa(?: [1234] [05])?<port>
+cc-by-nc-nd   cc                            cc by nc nd(?: [1234] [05])?<port>
+cc-by-nc      cc                            cc by nc(?: [1234] [05])?<port>
+cc-by-nd      cc                            cc by nd(?: [1234] [05])?<port>
+cc-by         cc                            cc by(?: [1234] [05])?<port>
+cc-by-sa      creative                      creative commons attribution share ?alike(?: [1234] [05])?<port>
+cc-by-nc-sa   creative                      creative commons attribution non ?commercial share ?alike(?: [1234] [05])?<port>
+cc-by-nc-nd   creative                      creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1234] [05])?<port>
+cc-by-nc      creative                      creative commons attribution non ?commercial(?: [1234] [05])?<port>
+cc-by-nd      creative                      creative commons attribution no ?deriv(?:ative)?s(?: [1234] [05])?<port>
+cc-by         creative                      creative commons attribution(?: [1234] [05])?<port>
 cc            creative                      creative commons
 """
 
 #: How a license is brought up: keywords, confidence, and the words around its name. Earlier forms win.
 FORMS = """
 identifier               1.0  spdx license identifier {}
-under                    0.95 (?:re)?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: (?:public )?licen[cs]e)?
+under                    0.95 (?:re)?(?:licensed|released|distributed|published|available|provided) under (?:the |an? |either |either of )?(?:terms of )?(?:the )?{}(?: (?:public )?licen[cs]e)?
 subject,governed,covered 0.9  (?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?
+license,licence          0.8  licen[cs]e {}
 license,licence          0.7  {} licen[cs]e
 """
 
 #: Wording of the licenses themselves, and of notices that name none: label, keyword, confidence, pattern.
 SIGNATURES = """
 mit           charge     1.0  permission is hereby granted free of charge to any person obtaining a copy
+mit           substantial 1.0 shall be included in all copies or substantial portions of the software
+apache-2.0    compliance 1.0  you may not use this file except in compliance with the license
+apache-2.0    contributor 0.9 licensed to the apache software foundation asf under one or more contributor license agreements
+bsd-3-clause  endorse    0.95 may be used to endorse or promote products derived from this software
+bsd-4-clause  advertising 1.0 all advertising materials mentioning features or use of this software
+bsd           bsd        0.8  (?:under|with) (?:the |an? )?bsd(?: style| like)? licen[cs]e
+cc0-1.0       waived     0.9  waived all copyright and related or neighboring rights
+gpl           option     0.9  version [123](?: [01])? of the license or at your option any later version
+gpl           hope       0.8  distributed in the hope that it will be useful
 isc           fee        1.0  permission to use copy modify and or distribute this software for any purpose with or without fee
 bsd           forms      1.0  redistribution and use in source and binary forms
 gpl           foundation 0.95 published by the free software foundation
@@ -125,6 +136,7 @@ def rules() -> list[dict]:
             label, keywords, name = line.split(None, 2)
             name = re.sub(r"<(\d)>", r"(?: ?v?\1|(?: v| version) ?\1)", name)
             name = re.sub(r"<(\d)\?>", r"(?: ?v?\1|(?: v| version)(?: ?\1)?)?", name)
+            name = name.replace("<port>", "(?: international| unported| generic)?")
             found.append((label, [keywords, around_keywords], float(confidence), around.replace("{}", f"(?:{name})")))
     for line in SIGNATURES.strip().splitlines():
         label, keyword, confidence, pattern = line.split(None, 3)

@@ -189,6 +189,31 @@ def test_license_phrases_and_rules(spark, docs):
     assert scan_licenses(docs).count() == len(ROWS)
 
 
+def test_common_notices(spark):
+    texts = {"This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by", "licensed under the BSD license": "bsd",
+             "License: MIT": "mit", '"license": "MIT"': "mit", "either version 3 of the License, or (at your option) any later version": "gpl",
+             "Licensed under either of Apache License, Version 2.0 or MIT license": "apache-2.0,mit",
+             "you may not use this file except in compliance with the License.": "apache-2.0",
+             "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa", "a license to kill, with the best of intentions": ""}
+    got = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["labels"] for i in range(len(texts))] == list(texts.values())
+    assert all((got[i]["score"] > 0) == bool(label) for i, label in enumerate(texts.values()))
+
+
+def test_plain_phrases_by_brute_force(docs, spark):
+    """Made-up texts of few words, so that phrases stand next to each other and repeat."""
+    rng = np.random.default_rng(3)
+    words = ["cc", "by", "general", "public", "license", "all", "rights", "reserved", "x"]
+    rows = [(i, "".join(w + str(rng.choice([" ", "-", "\n", ". "])) for w in rng.choice(words, rng.integers(0, 60)))) for i in range(300)]
+    got = by_id(scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows:
+        own = re.findall("[a-z]+", text)
+        at = [(k, label) for phrase, label in PHRASES.items() for k in range(len(own)) if own[k:k + len(phrase.split())] == phrase.split()]
+        r = got[i]
+        assert (r["n_words"], r["n_base"], r["base_labels"]) == (len(own), len(at), ",".join(sorted({label for _, label in at})))
+        assert (r["first_word"], r["last_word"]) == ((min(at)[0], max(at)[0]) if at else (None, None))
+
+
 def test_short_license_names(spark):
     texts = {"Licensed under MIT": "mit", "under the MIT licence": "mit", "SPDX-License-Identifier: 0BSD": "0bsd", "licensed under 0BSD": "0bsd",
              "released under GPL2": "gpl-2.0", "released under the GPLv3.": "gpl-3.0", "licensed under LGPL3": "lgpl-3.0",
