@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkwise.llm import license_rules
+from linkwise.llm import license_rules, ngram_counts
 from linkwise.llm.components import components
 from linkwise.llm.jaccard_join import near_duplicates
 from linkwise.llm.license_rules import PHRASES, rules, scan_licenses
@@ -287,6 +287,20 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(df.limit(0), F.col("id") % 50 == 0).count() == 0
 
 
+def test_counts_through_teams_of_blocks(docs, monkeypatch):
+    """Blocks that may send few rows each count the same n-grams through several levels of buckets."""
+    plain = by_id(remove_repeats(docs, block_bytes=4_000)), by_id(near_duplicates(docs, block_bytes=4_000))
+    monkeypatch.setattr(ngram_counts, "FAN_BITS", 3)
+    assert plain == (by_id(remove_repeats(docs, block_bytes=4_000)), by_id(near_duplicates(docs, block_bytes=4_000)))
+
+
+def test_rows_sent_do_not_grow_with_blocks():
+    hashes = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 50_000).astype(np.uint64) * np.uint64(2))
+    sent = ngram_counts.in_ranges(hashes, np.ones(len(hashes), int), 7, ngram_counts.FAN_BITS)
+    assert sent.num_rows <= 1 << ngram_counts.FAN_BITS
+    assert np.array_equal(np.concatenate([ngram_counts.unpack(x) for x in sent["hashes"].to_pylist()]), hashes)
+
+
 def test_hashes_are_stable():
     from linkwise.llm.words import Batch
 
