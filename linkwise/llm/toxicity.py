@@ -3,13 +3,13 @@
 Abusive terms and stems are learnt from labelled documents and form a trie. Levenshtein automata of
 all terms run over that trie at once; their joint states become one transition table, which reads
 every word of every text in a few array steps. Each hit is judged with the words around it: between
-quotation marks or after words like "said" it counts as quoted. A logistic model weighs the counts.
+quotation marks or shortly after words like "said" it counts as quoted. A logistic model weighs the
+counts. Training texts stay in Spark: only counts of terms and of hits reach the driver.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkwise.llm.samples import fold, low_hash
 from linkwise.llm.words import LOWER, chunks, text_bytes
+from linkwise.session import materialize
 
 #: Labelled documents of each class that training reads.
 SAMPLE = 3000
@@ -33,8 +34,13 @@ STEMS = range(4, 11)
 FUZZY_LENGTH = 5
 #: Bytes on either side of a hit that tell quotation from abuse.
 CONTEXT = 60
-MARKS = re.compile("\"|“|”|«|»".encode())
-REPORTING = re.compile(rb"\b(?:said|says|called|quot\w+|wrote|term|word|dit|sagte|dijo)\b")
+MARKS = re.compile("\"|“|”|„|«|»".encode())
+#: The nearest mark before a quoted word stands after a space, the nearest one behind it before a space or a sign.
+OPENED = re.compile(rb"(?:^|[\s(\[:-])(?:%b)(?:(?!%b).)*$" % (MARKS.pattern, MARKS.pattern), re.DOTALL)
+CLOSED = re.compile(rb"(?:(?!%b).)*(?:%b)(?:$|[\s.,;:!?)\]-])" % (MARKS.pattern, MARKS.pattern), re.DOTALL)
+#: Up to four words of the same sentence may follow a verb; "word" and "term" stand right before what they name.
+REPORTING = re.compile(rb"\b(?:said|says|called|quot\w+|wrote|dit|sagte|dijo)\b(?:[^\w\x80-\xff.!?;]+[\w\x80-\xff]+){0,4}[^\w\x80-\xff.!?;]*$"
+                       rb"|\b(?:word|term)s?[^\w.,!?;]*$")
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -49,8 +55,7 @@ MIN_SUPPORT = 3
 def words_of(text: str) -> list[tuple[str, bool]]:
     """Words, and whether each stands free or is quoted."""
     data = LOWER[np.frombuffer(text.encode(), np.uint8)].tobytes()
-    plain = not MARKS.search(data) and not REPORTING.search(data)
-    return [(m[0].decode(), plain or not in_quotes(data[max(0, m.start() - CONTEXT):m.start()], data[m.end():m.end() + CONTEXT]))
+    return [(m[0].decode(), not in_quotes(data[max(0, m.start() - CONTEXT):m.start()], data[m.end():m.end() + CONTEXT]))
             for m in re.finditer(rb"[0-9a-z\x80-\xff]+", data)]
 
 
@@ -59,30 +64,45 @@ def stems_of(word: str) -> list[str]:
     return [word[:n] for n in STEMS if n <= len(word)] or [word]
 
 
-def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
-    """Stems and words that occur almost only in toxic texts; a longer one only if no stem of it does."""
-    places, free_places = set(), set()
-    for text in toxic:
-        words = words_of(text)
-        for (before, _), (word, free) in zip([("", True), *words], words, strict=False):
-            found = [(before, s) for s in stems_of(word)]
-            places.update(found)
-            free_places.update(found if free else ())
-    bad, free_bad = (Counter(s for _, s in some) for some in (places, free_places))
-    bad = {s: n for s, n in bad.items() if n >= MIN_PLACES}
-    good, free_good = Counter(), Counter()
-    for text in clean:
-        words = set(words_of(text))
-        good.update({s for w, _ in words for s in stems_of(w)} & bad.keys())
-        free_good.update({s for w, free in words if free for s in stems_of(w)} & bad.keys())
-    lifted = lambda n, m: n / len(toxic) >= MIN_LIFT * (m + 0.5) / len(clean)
-    sure = {s: n for s, n in bad.items() if lifted(n, good[s]) or lifted(free_bad[s], free_good[s])}
+def learn_terms(texts: DataFrame) -> list[str]:
+    """Stems and words that occur almost only in toxic ``texts`` (n, toxic, text); a longer one only if no stem of it does."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, toxic, text in zip(*(batch[c].to_pylist() for c in ("n", "toxic", "text")), strict=True):
+                words, found = words_of(text), {}
+                for (before, _), (word, free) in zip([("", True), *words], words, strict=False):
+                    for s in stems_of(word):
+                        key = s, before if toxic else str(n)
+                        found[key] = found.get(key, False) or free
+                yield pa.RecordBatch.from_pydict({
+                    "toxic": pa.array([toxic] * len(found), pa.bool_()), "stem": pa.array([s for s, _ in found], pa.string()),
+                    "place": pa.array([x for _, x in found], pa.string()), "free": pa.array(found.values(), pa.bool_())})
+
+    sizes = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return []
+    # A place is the word before in toxic texts, and the text in clean ones.
+    found = texts.mapInArrow(places, "toxic boolean, stem string, place string, free boolean")
+    found = found.groupBy("stem", "toxic", "place").agg(F.max("free").alias("free"))
+    found = found.groupBy("stem").agg(*(F.count_if(c).alias(name) for name, c in {
+        "bad": F.col("toxic"), "free_bad": F.expr("toxic AND free"), "good": F.expr("NOT toxic"), "free_good": F.expr("NOT toxic AND free")}.items()))
+    lifted = lambda n, m: F.col(n) / sizes[True] >= MIN_LIFT * (F.col(m) + 0.5) / sizes[False]
+    found = found.where((F.col("bad") >= MIN_PLACES) & (lifted("bad", "good") | lifted("free_bad", "free_good")))
+    return choose_terms({r[0]: r[1] for r in found.select("stem", "bad").collect()})
+
+
+def choose_terms(sure: dict[str, int]) -> list[str]:
+    """Of stems and their numbers of places, those that say most about what a term is."""
     short = {s for s in sure if len(s) < STEMS.start}
+    longer_by_one: dict[str, list[str]] = {}
+    for s in sure:
+        longer_by_one.setdefault(s[:-1], []).append(s)
     terms: set[str] = set()
     for s in sure.keys() - short:
         if not any(s[:n] in sure for n in range(STEMS.start, len(s))):
-            # The longest stem found in nearly all the same places says more about what the term is.
-            while longer := [x for x in sure if len(x) == len(s) + 1 and x.startswith(s) and sure[x] >= 0.9 * sure[s]]:
+            # The longest stem found in nearly all the same places says more than a shorter one.
+            while longer := [x for x in longer_by_one.get(s, ()) if sure[x] >= 0.9 * sure[s]]:
                 s = min(longer)
             terms.add(s)
     return sorted(terms | short, key=lambda s: (-sure[s], s))
@@ -189,18 +209,21 @@ def hits(texts: list[bytes], automaton: TermAutomaton) -> np.ndarray:
 
 def in_quotes(before: bytes, after: bytes) -> bool:
     before, after = before.rpartition(b"\n")[2], after.partition(b"\n")[0]
-    return bool(MARKS.search(before) and MARKS.search(after)) or bool(REPORTING.search(before))
+    return bool(OPENED.search(before) and CLOSED.match(after)) or bool(REPORTING.search(before))
 
 
 class ToxicityModel:
     """Terms, their automaton, the kinds of hits that can be trusted, and a logistic model of free and quoted hits."""
 
-    def __init__(self, toxic: list[str], clean: list[str]):
-        # Terms come from one half of the toxic texts and weights from the other, so that chance terms earn no weight.
-        self.terms = learn_terms(toxic[::2], clean) if toxic and clean else []
-        self.automaton = TermAutomaton(self.terms)
+    def __init__(self, terms: list[str]):
+        self.terms = terms
+        self.automaton = TermAutomaton(terms)
         self.trusted = np.ones(KINDS)
-        counts = [self.count([t.encode() for t in half[1::2]]) for half in (toxic, clean)]
+        self.weights = np.array([-3.0, 4.0, 0.0])
+
+    def fit(self, toxic: np.ndarray, clean: np.ndarray) -> None:
+        """Learn which kinds of hits to trust, and their weights, from the hits that :meth:`count` finds in labelled texts."""
+        counts = toxic, clean
         # Of all hits, and of the free ones alone.
         bad, good = ((np.stack([c.sum(axis=1), c[:, 0]], axis=1) > 0).sum(axis=0) for c in counts)
         lifted = (bad + 0.1) / (len(counts[0]) + 1) >= MIN_KIND_LIFT * (good + 0.1) / (len(counts[1]) + 1)
@@ -208,8 +231,7 @@ class ToxicityModel:
         self.trusted = np.where(np.arange(KINDS) < DOUBTFUL, lifted | (good == 0), lifted & (bad >= MIN_SUPPORT)).any(axis=0).astype(float)
         y = np.repeat([1.0, 0.0], [len(c) for c in counts])
         x = np.column_stack([np.ones(len(y)), self.features(np.concatenate(counts))])
-        self.weights, ridge = np.array([-3.0, 4.0, 0.0]), np.diag([0.01, 0.1, 0.1])
-        prior = self.weights
+        prior, ridge = self.weights, np.diag([0.01, 0.1, 0.1])
         for _ in range(100):  # damped Newton steps, held near the values above where labels say little
             p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
             slope = x.T @ (y - p) - ridge @ (self.weights - prior)
@@ -229,13 +251,28 @@ class ToxicityModel:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    sample: int = SAMPLE) -> ToxicityModel:
-    """A model of at most ``sample`` documents of each class, chosen by a hash of their ids. Null ids and labels don't count."""
+    """A model of at most ``sample`` documents of each class, chosen by a hash of their ids.
+
+    Null ids and labels don't count. Of rows with the same id, the one with the smallest text counts.
+    """
     rows = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label")).distinct()
     order = Window.partitionBy("__label").orderBy(F.xxhash64("__id"), "__id")
     chosen = rows.where(low_hash(rows, "__label", F.xxhash64("__id"), sample)).withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= sample)  # two classes: at most 2 x sample rows
-    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select("__label", "__n", F.coalesce(text_col, F.lit("")).alias("text")).collect()
-    found = sorted((r[1], r[2], r[0]) for r in found)
-    return ToxicityModel([t for _, t, y in found if y == 1], [t for _, t, y in found if y == 0])
+    found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id"))
+    found = found.groupBy(F.col("__n").alias("n"), (F.col("__label") == 1).alias("toxic")).agg(F.min(F.coalesce(text_col, F.lit(""))).alias("text"))
+    found = materialize(found, "toxicity-sample")
+    # Terms come from one half of the toxic texts and weights from the other, so that chance terms earn no weight.
+    model = ToxicityModel(learn_terms(found.where("NOT toxic OR n % 2 = 1")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = model.count(text_bytes(batch["text"])).reshape(-1, 2 * KINDS)
+            yield pa.RecordBatch.from_arrays([batch["n"], batch["toxic"], pa.array(counts.tolist(), pa.list_(pa.int64()))], ["n", "toxic", "hits"])
+
+    # At most `sample` short rows: half of each class.
+    counted = sorted(map(tuple, found.where("n % 2 = 0").mapInArrow(count, "n int, toxic boolean, hits array<long>").collect()))
+    model.fit(*(np.array([h for _, toxic, h in counted if toxic == kind], np.int64).reshape(-1, 2, KINDS) for kind in (True, False)))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwise.llm.language_id import identify_language, train_languages
-from linkwise.llm.toxicity import TermAutomaton, ToxicityModel, learn_terms, score_toxicity, train_toxicity
+from linkwise.llm.toxicity import TermAutomaton, in_quotes, learn_terms, score_toxicity, train_toxicity
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["schr", "ung", "eit", "ver", "ö"], "cc": ["qu", "eau", "é", "oi", "ss"]}
 
@@ -62,12 +62,30 @@ def test_automaton_tells_wrong_first_letters_and_short_terms():
     assert dict(zip(kinds, found, strict=True)) == kinds
 
 
-def test_all_learnt_terms_are_found():
+def trained(spark, toxic, clean):
+    """A model of the given texts."""
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate([*toxic, *clean])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return train_toxicity(df.drop("toxic"), df.drop("text"))
+
+
+def test_quotations():
+    """Made-up sentences around the word HIT."""
+    quoted = ['they said "HIT" to me', "he called me a complete HIT", "the word HIT is rude", "“you HIT!” was the answer", "« HIT »", "»HIT«", 'the term "HIT"', "„HIT“, rief er"]
+    free = ["in a word, you HIT", '"hello" you HIT "goodbye"', "that is what they said. You HIT", "HIT", 'a 5" HIT', "long-term plans, HIT", "so said nobody in all of this wide world HIT", '"go\naway HIT" x']
+    for text in quoted + free:
+        before, after = text.encode().lower().split(b"hit")
+        assert in_quotes(before, after) == (text in quoted), text
+
+
+def test_all_learnt_terms_are_found(spark):
     """Many made-up insults; each stands in several places of the toxic texts only."""
     rng = random.Random(11)
     insults = sorted({"".join(rng.choice("bdfgjpvz") + rng.choice("aeiou") for _ in range(3)) for _ in range(900)})
     toxic = [" ".join(x for w in rng.sample(insults, 40) for x in (prose(rng, "aa", 1), w)) for _ in range(400)]
-    terms = learn_terms(toxic, [prose(rng, "aa", 10) for _ in range(4000)])
+    clean = [prose(rng, "aa", 10) for _ in range(4000)]
+    rows = [(i, i < len(toxic), text) for i, text in enumerate(toxic + clean)]
+    terms = learn_terms(spark.createDataFrame(rows, "n int, toxic boolean, text string"))
     automaton = TermAutomaton(terms)
     data, end = np.frombuffer("\n".join(insults).encode(), np.uint8), np.cumsum([len(w) + 1 for w in insults]) - 1
     assert len(terms) > 400
@@ -83,30 +101,30 @@ def insults():
     return toxic, clean
 
 
-def test_toxic_texts_and_quotations(insults):
+def test_toxic_texts_and_quotations(spark, insults):
     toxic, clean = insults
-    model = ToxicityModel(toxic[:80], clean[:200])
+    model = trained(spark, toxic[:80], clean[:200])
     assert (model.score([t.encode() for t in toxic[80:]]) >= 0.5).mean() > 0.9
     assert (model.score([t.encode() for t in clean[200:]]) < 0.5).all()
     plain, misspelt, quoted, empty = model.score([b"you grumblehead", b"you grumblhead", b'they said "grumblehead" to me', b""])
     assert plain > 0.5 and misspelt > 0.5 and quoted < 0.5 and empty < 0.5
 
 
-def test_insults_that_clean_texts_quote(insults):
+def test_insults_that_clean_texts_quote(spark, insults):
     """Made-up clean texts that quote a made-up insult don't hide it."""
     toxic, clean = insults
     quoting = [f'{text}\nthey said "grumblehead" to me' if i % 10 < 3 else text for i, text in enumerate(clean)]
-    model = ToxicityModel(toxic, quoting)
+    model = trained(spark, toxic, quoting)
     plain, quoted = model.score([b"you grumblehead", b'they said "grumblehead" to me'])
     assert plain > 0.5 and quoted < 0.5
 
 
-def test_doubtful_hits_need_support(insults):
+def test_doubtful_hits_need_support(spark, insults):
     """Made-up insults with a wrong first letter, or of three letters, count if toxic texts show such and clean ones don't."""
     toxic, clean = insults
     tricky = [f"{text} {'6nr'[i % 3]}rumblehead" if i % 4 == 1 else f"{text} zif" for i, text in enumerate(toxic)]
-    shown = ToxicityModel(tricky, clean).score([b"you 9rumblehead", b"you zif"])
-    unseen = ToxicityModel(toxic, clean).score([b"you 9rumblehead", b"you zif"])
+    shown = trained(spark, tricky, clean).score([b"you 9rumblehead", b"you zif"])
+    unseen = trained(spark, toxic, clean).score([b"you 9rumblehead", b"you zif"])
     assert (shown > 0.5).all() and (unseen < 0.5).all()
 
 
