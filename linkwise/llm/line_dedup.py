@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from linkwise.llm.components import cut
 from linkwise.llm.words import Batch, chunks, span_hashes, text_bytes
+from linkwise.session import materialize
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -55,7 +56,9 @@ def dropped_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
                  pa.array([x[2] for x in found], pa.int64())], ["id", "row", "line", "key"])
 
     order = [F.col("key"), F.col("id").desc_nulls_last(), F.col("row"), F.col("line")]
-    ranged = cut(docs.mapInArrow(keys, schema).repartitionByRange(*order).sortWithinPartitions(*order))
+    # Range partitioning reads its input twice, first for a sample, so the hashes are stored before it.
+    hashed = materialize(docs.mapInArrow(keys, schema), "line-hashes")
+    ranged = cut(hashed.repartitionByRange(*order).sortWithinPartitions(*order))
     edge = ranged.groupBy(F.spark_partition_id()).agg(F.array(F.min("key"), F.max("key")).alias("k"))
     edge = edge.select(F.explode("k").alias("key")).distinct()  # two rows a partition at most
     shared = ranged.join(F.broadcast(edge), "key", "left_semi").groupBy("key", "id").agg(F.lit(1))
