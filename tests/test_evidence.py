@@ -57,3 +57,11 @@ def test_later_links_change_nothing(spark):
     assert got[1, 3] == (2000, 0, 0.0, 2) and got[2, 3] == (1998, 0, 0.0, 0)
     assert got[3, 3] == (1999, 2, pytest.approx(2 / math.log(2)), 2)  # 2 and 5, each with two neighbours
     assert got[6, 2] == (None, None, None, None) and got[1, 9] == (2000, 0, 0.0, 0)
+
+
+def test_listed_neighbours_carry_ids_only(spark):
+    """They are the most rows by far, so nothing but the two papers and the neighbour goes to the join that looks them up."""
+    known = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (1, 3, 1)], "source_id long, target_id long, label int")
+    plan = neighbour_evidence(known, known)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line and "(more#" in line)
+    assert "Project [" in plan[at + 1] and len(plan[at + 1].split(" AS ")[-1].split(", ")) <= 2 and "tell" not in plan[at + 1]
