@@ -18,11 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwise.functions.text import tokenize
 from linkwise.functions.vectors import squared_distance, year_gap
 from linkwise.session import materialize
 from linkwise.operators.joins import hot_keys_of, prefixed, salted_join
@@ -129,40 +127,24 @@ def per_side_vocabularies(pair_rows: DataFrame, papers: DataFrame, min_df: int =
     Returns ``side, field, idx, term, term_count, doc_freq``.
     """
     weights = side_weights(pair_rows, src, dst)
-    weighted = papers.join(weights, "paper_id")
+    # Texts are as they were when they are joined, and tokens come after. Hashing the weights spares sorting the texts.
+    weighted = papers.join(weights.hint("shuffle_hash"), "paper_id")
     stats = term_statistics(weighted, dict(tokens) if tokens is not None else token_columns(fields),
                             weights={"source": F.col("w_source"), "target": F.col("w_target")})
     return select_vocabulary(stats, min_df, vocab_size, group_cols=("side", "field"))
 
 
-TOKENS = {f: f"{f}_tokens" for f in FIELDS}
-
-
-def with_tokens(papers: DataFrame) -> DataFrame:
-    """Papers with their tokens in place of their text, for several uses of :func:`per_side_vectors`."""
-    return papers.select("paper_id", "year", *[tokenize(f).alias(c) for f, c in TOKENS.items()])
-
-
 def per_side_vectors(rows: DataFrame, papers: DataFrame, min_df: int = 10, vocab_size: int = 1000,
                      src: str = "source_id", dst: str = "target_id",
                      vocab: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Source-side and target-side paper vectors over per-side vocabularies of ``rows``.
 
-    Papers are tokenized once and held (spilling to disk) while the four
-    vocabularies are fitted and all four vectors are built in one pass; the
-    vectors are written once and the tokens released. ``papers`` from
-    :func:`with_tokens` are used as they are, and holding them is up to the caller.
+    Papers are tokenized once for the four vocabularies and once for all four
+    vectors. Tokens take several times the room of their text, so they aren't
+    kept in between.
     """
-    ready = set(TOKENS.values()) <= set(papers.columns)
-    tokenized = papers if ready else with_tokens(papers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cols = {f: F.col(c) for f, c in TOKENS.items()}
-        vocab = vocab if vocab is not None else per_side_vocabularies(rows, tokenized, min_df, vocab_size, src,
-                                                                      dst, tokens=cols)
-        both = materialize(paper_vectors(tokenized, vocab, tokens=cols), "per-side-vectors")
-    finally:
-        if not ready:
-            tokenized.unpersist()
+    vocab = vocab if vocab is not None else per_side_vocabularies(rows, papers, min_df, vocab_size, src, dst)
+    both = materialize(paper_vectors(papers, vocab), "per-side-vectors")
 
     def side(name: str) -> DataFrame:
         return both.select("paper_id", "year", *[F.col(f"{name}_{f}_vec").alias(f"{f}_vec") for f in FIELDS])
