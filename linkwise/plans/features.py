@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +9,7 @@ from linkwise.operators.features import (known_pairs, pair_features as _pair_fea
                                          _pair_features_per_side, pair_hot_keys, per_side_vocabularies)
 from linkwise.operators.model import FEATURES
 from linkwise.operators.vectors import paper_vectors
-from linkwise.functions.text import tokenize
-from linkwise.operators.vocabulary import FIELDS, fit_vocabularies
+from linkwise.operators.vocabulary import fit_vocabularies
 from linkwise.plans.text import COUNT_VECTORS_SQL, MIN_DF, VOCAB_SIZE, tokens_sql
 from linkwise.session import materialize, run_concurrently
 from linkwise.sources.tables import read_table
@@ -139,19 +137,10 @@ def _inputs(spark: SparkSession, tables_dir: str, pairs: str) -> tuple[DataFrame
 def shared_vectors(papers: DataFrame) -> DataFrame:
     """Per-paper count vectors over vocabularies fitted once on papers, written once and reused.
 
-    Papers are tokenized once: the token arrays are held in executor storage
-    (spilling to disk, recomputed from the scan if an executor is lost) while
-    the vocabulary is fitted and the vectors are written, then released.
+    Papers are tokenized for the vocabulary and again for the vectors. Tokens take several times the room of their
+    text, so they aren't kept in between.
     """
-    names = {f: f"{f}_tokens" for f in FIELDS}
-    tokenized = papers.select("paper_id", "year", *[tokenize(f).alias(c) for f, c in names.items()]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        cols = {f: F.col(c) for f, c in names.items()}
-        vocab = fit_vocabularies(tokenized, MIN_DF, VOCAB_SIZE, tokens=cols)
-        return materialize(paper_vectors(tokenized, vocab, tokens=cols), "vectors")
-    finally:
-        tokenized.unpersist()
+    return materialize(paper_vectors(papers, fit_vocabularies(papers, MIN_DF, VOCAB_SIZE)), "vectors")
 
 
 def shared_features(papers: DataFrame, pairs: DataFrame) -> DataFrame:

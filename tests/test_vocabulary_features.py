@@ -1,12 +1,16 @@
 """Golden five-paper graph: vocabularies and distances in both modes, and unknown endpoints."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from linkwise.functions import vectors
 from linkwise.operators.features import (UnknownEndpointError, known_pairs, pair_features,
                                          pair_features_per_side, per_side_vocabularies)
 from linkwise.operators.vectors import count_vectors_long, paper_vectors
 from linkwise.operators.vocabulary import fit_vocabularies, term_statistics
+from linkwise.plans.features import shared_vectors
 
 # A made-up five-paper network (id;year;title;authors;journal;abstract).
 PAPERS = [
@@ -136,3 +140,23 @@ def test_term_statistics_laws(graph):
     for r in stats:
         assert 1 <= r["doc_freq"] <= r["term_count"]
     assert sum(r["term_count"] for r in stats if r["field"] == "abstract") == 12
+
+
+def test_tokens_are_not_kept(graph, monkeypatch):
+    """They take several times the room of the papers' text."""
+    papers, pairs = graph
+    kept, persist = [], type(papers).persist
+    monkeypatch.setattr(type(papers), "persist", lambda df, *level: kept.append(dict(df.dtypes)) or persist(df, *level))
+    assert pair_features_per_side(pairs, papers, min_df=1, vocab_size=3).count() > 0
+    shared_vectors(papers)
+    assert kept and not any("array<string>" in types.values() for types in kept)
+
+
+def test_distances_of_many_and_wide_vectors(spark, monkeypatch):
+    """Rows beyond one layout of counts, far indices, empty and missing vectors."""
+    rng = random.Random(6)
+    monkeypatch.setattr(vectors, "CELLS", 50_000)
+    rows = [tuple({rng.choice([rng.randrange(40), 9_999]): rng.randint(1, 9) for _ in range(rng.randrange(6))} for _ in "ab") for _ in range(200)]
+    df = spark.createDataFrame([*rows, (None, {1: 1}), ({1: 1}, None)], "a map<int,int>, b map<int,int>").coalesce(1)
+    want = [sum((a.get(k, 0) - b.get(k, 0)) ** 2 for k in a.keys() | b.keys()) for a, b in rows]
+    assert [r[0] for r in df.select(vectors.squared_distance("a", "b")).collect()] == [*want, None, None]
