@@ -20,6 +20,9 @@ from linkwise.session import materialize
 SEED = 5
 #: A level is listed whole if it has at most so many papers for each one wanted or ruled out.
 LISTED = 4
+#: First draws for each non-link wanted, and for each paper and level besides. Three in four papers or more qualify, so these
+#: are enough for nearly all. Their number changes no result.
+DRAWS, MORE_DRAWS = 2, 4
 #: Parts of a level that are numbered side by side.
 PARTS = 4096
 
@@ -76,9 +79,9 @@ def sample_non_links(papers: DataFrame, labelled: DataFrame, others: DataFrame,
     listed = drawn(wanted.where(small), "draw", "members - 1").withColumn("draw", F.xxhash64(F.lit(seed), "source_id", "target_id"))
     first = Window.partitionBy("source_id", "level").orderBy("draw", "target_id")
     taken = [listed.withColumn("n", F.row_number().over(first)).where("n <= k")]
-    rest, draws = wanted.where(~small), 4
+    rest, draws = wanted.where(~small), DRAWS
     while not rest.isEmpty():
-        found = drawn(rest, f"pmod(xxhash64({seed}, source_id, level, draw), members)", f"{draws} * k + 16")
+        found = drawn(rest, f"pmod(xxhash64({seed}, source_id, level, draw), members)", f"{draws} * k + {MORE_DRAWS}")
         found = materialize(found.withColumn("n", F.row_number().over(first)).where("n <= k"), "drawn-non-links")
         done = found.where("n = k").select("source_id", "level")
         taken.append(found.join(done, ["source_id", "level"], "left_semi"))

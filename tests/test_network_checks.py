@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from linkwise.operators import non_links
 from linkwise.operators.bootstrap import accuracy_intervals
 from linkwise.operators.loops import citation_loops
 from linkwise.operators.non_links import sample_non_links
@@ -93,6 +94,17 @@ def test_seeds_and_even_chances(spark):
         check_non_links(papers, train, [(1, 2)], drawn)
 
 
+def test_few_draws_choose_what_many_do(spark, monkeypatch):
+    papers = spark.range(600).toDF("paper_id")
+    train = spark.createDataFrame([(a, 500 + b, 1) for a in range(60) for b in range(a % 4)], "source_id long, target_id long, label int")
+    found = []
+    for draws in ((non_links.DRAWS, non_links.MORE_DRAWS), (9, 40)):
+        monkeypatch.setattr(non_links, "DRAWS", draws[0])
+        monkeypatch.setattr(non_links, "MORE_DRAWS", draws[1])
+        found.append(sorted(map(tuple, sample_non_links(papers, train, train.limit(0)).collect())))
+    assert found[0] and found[0] == found[1]
+
+
 def test_intervals_cover_what_resampling_gives(spark):
     rng = np.random.default_rng(4)
     groups = [(g, int(rng.random() < p), int(rng.random() < 0.5)) for g, p in enumerate(rng.beta(2, 2, 150)) for _ in range(rng.integers(1, 12))]
