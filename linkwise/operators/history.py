@@ -17,9 +17,10 @@ AS_OF = ("common", "adamic_adar", "citations")
 
 def dated_links(labelled: DataFrame, papers: DataFrame) -> DataFrame:
     """Distinct links (source_id, target_id) with the citing paper's ``year``. Links without a year and self-links go."""
-    links = labelled.where("label = 1 AND source_id <> target_id").select("source_id", "target_id").distinct()
+    rows = labelled.where("label = 1 AND source_id <> target_id").select("source_id", "target_id")
     years = papers.where("year IS NOT NULL").select("paper_id", "year")
-    return salted_join(links, "source_id", years, "paper_id", "inner", hot_keys(links, "source_id")).drop("paper_id")
+    # Hot keys are counted with repeats, so that distinct links are only sought once.
+    return salted_join(rows.distinct(), "source_id", years, "paper_id", "inner", hot_keys(rows, "source_id")).drop("paper_id")
 
 
 def by_year(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -54,7 +55,7 @@ def evidence_as_of(pairs: DataFrame, labelled: DataFrame, papers: DataFrame) ->
 
     years = papers.select("paper_id", F.col("year").alias("as_of"))
     asked = pairs.select("source_id", "target_id").distinct()
-    asked = salted_join(asked, "source_id", years, "paper_id", "inner", hot_keys(asked, "source_id")).where("as_of IS NOT NULL").drop("paper_id")
+    asked = salted_join(asked, "source_id", years, "paper_id", "inner", hot_keys(pairs, "source_id")).where("as_of IS NOT NULL").drop("paper_id")
     asked = materialize(asked, "dated-pairs")
     hot_source, hot_target = hot_keys_of(asked, ["source_id", "target_id"]).values()
     sized = salted_join(asked, "source_id", grown.toDF("ws", "grown_s"), "ws", "left", hot_source)

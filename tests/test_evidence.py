@@ -1,12 +1,14 @@
 """Shared authors, neighbours and suggested citations, against plain SQL and small cases worked out by hand."""
 
 import math
+import os
 
 import pytest
 
 from linkwise.operators.evidence import author_overlap, neighbour_evidence
 from linkwise.operators.history import evidence_as_of
 from linkwise.plans import evidence
+from linkwise.session import materialize
 from tests.conftest import duck, same_rows
 
 
@@ -65,3 +67,10 @@ def test_listed_neighbours_carry_ids_only(spark):
     plan = neighbour_evidence(known, known)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     at = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line and "(more#" in line)
     assert "Project [" in plan[at + 1] and len(plan[at + 1].split(" AS ")[-1].split(", ")) <= 2 and "tell" not in plan[at + 1]
+
+
+def test_stored_ids_take_few_bytes(spark):
+    """Made-up links between papers whose ids are spread widely, as they are in citation data."""
+    links = spark.range(100_000).selectExpr("pmod(xxhash64(id), 4000000000) AS source_id", "pmod(xxhash64(id, 1), 4000000000) AS target_id")
+    size = sum(os.path.getsize(f.removeprefix("file:")) for f in materialize(links, "links").inputFiles())
+    assert size < 10 * links.count()
