@@ -8,26 +8,30 @@ the citations that lie between two papers, not with their number.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwise.operators.joins import hot_keys, salted_join
+from linkwise.operators.joins import hot_keys, hot_keys_of, salted_join
 from linkwise.session import materialize
 
 
-def ends_in(links: DataFrame, end: str, papers: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Links whose ``end`` is (or with left_anti isn't) in ``papers`` (one column of ids)."""
-    return salted_join(links, end, papers.toDF("__id"), "__id", how, hot_keys(links, end))
+def ends_in(links: DataFrame, end: str, papers: DataFrame, hot: Mapping, how: str = "left_semi") -> DataFrame:
+    """Links whose ``end`` is (or with left_anti isn't) in ``papers`` (one column of ids).
+
+    ``hot`` has the hot keys of both ends. Those of all links will do for fewer, since no paper gains links.
+    """
+    return salted_join(links, end, papers.toDF("__id"), "__id", how, hot[end])
 
 
-def trimmed(links: DataFrame) -> DataFrame:
+def trimmed(links: DataFrame, hot: Mapping) -> DataFrame:
     """Links from papers that are cited to papers that cite, as long as that drops any."""
     n = links.count()
     while n:
-        kept = ends_in(links, "a", links.select("b").distinct())
-        links = materialize(ends_in(kept, "b", links.select("a").distinct()), "trimmed-links")
+        kept = ends_in(links, "a", links.select("b").distinct(), hot)
+        links = materialize(ends_in(kept, "b", links.select("a").distinct(), hot), "trimmed-links")
         left = links.count()
         if left == n:
             break
@@ -48,14 +52,14 @@ def smallest_before(links: DataFrame) -> DataFrame:
     return found.select("id", "low")
 
 
-def leading_back(links: DataFrame, low: DataFrame) -> DataFrame:
+def leading_back(links: DataFrame, low: DataFrame, hot: Mapping) -> DataFrame:
     """The rows of ``low`` whose id leads to its ``low`` by ``links``."""
-    same = salted_join(links, "a", low.toDF("ida", "low"), "ida", "inner", hot_keys(links, "a"))
-    same = salted_join(same, "b", low.toDF("idb", "lowb"), "idb", "inner", hot_keys(links, "b"))
+    same = salted_join(links, "a", low.toDF("ida", "low"), "ida", "inner", hot["a"])
+    same = salted_join(same, "b", low.toDF("idb", "lowb"), "idb", "inner", hot["b"])
     same = materialize(same.where("low = lowb").select("a", "b", "low"), "links-within")
     reached = latest = materialize(low.where("id = low"), "leading-back")
     while not latest.isEmpty():
-        new = ends_in(same, "b", latest.select("id")).select(F.col("a").alias("id"), "low").distinct()
+        new = ends_in(same, "b", latest.select("id"), hot).select(F.col("a").alias("id"), "low").distinct()
         latest = materialize(new.join(reached.select("id"), "id", "left_anti"), "leading-back")
         reached = reached.union(latest)
     return materialize(reached, "loop-members")
@@ -69,20 +73,21 @@ def citation_loops(citations: DataFrame, papers: DataFrame) -> DataFrame:
     """
     all_links = citations.where("citing_id <> cited_id").select(F.col("citing_id").alias("a"), F.col("cited_id").alias("b")).distinct()
     all_links = materialize(all_links, "citation-links")
-    found, links = [], trimmed(all_links)
+    hot = hot_keys_of(all_links, ["a", "b"])
+    found, links = [], trimmed(all_links, hot)
     while not links.isEmpty():
-        loops = leading_back(links, smallest_before(links))
+        loops = leading_back(links, smallest_before(links), hot)
         found.append(loops)
         for end in ("a", "b"):
-            links = ends_in(links, end, loops.select("id"), "left_anti")
-        links = trimmed(materialize(links, "links-left"))
+            links = ends_in(links, end, loops.select("id"), hot, "left_anti")
+        links = trimmed(materialize(links, "links-left"), hot)
     none = all_links.select(F.col("a").alias("id"), F.col("b").alias("low")).limit(0)
     loops = materialize(reduce(DataFrame.union, found, none), "loops")
     sizes = loops.groupBy(F.col("low").alias("loop_id")).agg(F.count("*").alias("loop_size")).where("loop_size > 1")
     members = salted_join(loops, "low", sizes, "loop_id", "inner", hot_keys(loops, "low"))
     members = members.join(papers.select(F.col("paper_id").alias("known"), "year"), F.col("id") == F.col("known"), "left")
     members = materialize(members.select("id", "loop_id", "loop_size", "year"), "loop-papers")
-    cited = salted_join(all_links, "b", members.select(F.col("id").alias("idb"), F.col("loop_id").alias("loop_b"), F.col("year").alias("year_b")), "idb", "inner", hot_keys(all_links, "b"))
+    cited = salted_join(all_links, "b", members.select(F.col("id").alias("idb"), F.col("loop_id").alias("loop_b"), F.col("year").alias("year_b")), "idb", "inner", hot["b"])
     later = members.join(cited, F.col("id") == F.col("a")).where("loop_id = loop_b AND year_b > year").groupBy("id").agg(F.count("*").alias("later_cited"))
     out = members.join(later, "id", "left")
     return out.select(F.col("id").alias("paper_id"), "loop_id", "loop_size", F.coalesce("later_cited", F.lit(0)).alias("later_cited"))

@@ -121,3 +121,15 @@ def test_intervals_cover_what_resampling_gives(spark):
         assert (value < r["low"]).mean() <= 0.04 and (value <= r["low"]).mean() >= 0.01
         assert (value > r["high"]).mean() <= 0.04 and (value >= r["high"]).mean() >= 0.01
     assert [tuple(r)[1:] for r in accuracy_intervals(df.limit(0)).collect()] == [(None, None, None)] * 2
+
+
+def test_frequent_papers_are_counted_once_for_all_passes(spark, monkeypatch):
+    from linkwise.operators import loops
+
+    counted, count = [], loops.hot_keys
+    monkeypatch.setattr(loops, "hot_keys", lambda df, key: counted.append(key) or count(df, key))
+    cited = spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "citing_id long, cited_id long")
+    papers = spark.createDataFrame([(1, 2000), (2, 2001)], "paper_id long, year int")
+    found = loops.citation_loops(cited, papers).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 2, 1), (2, 1, 2, 0)]
+    assert counted == ["low"]
