@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkwise.operators.fits import Fit, fit_link_models
 from linkwise.operators.history import AS_OF, evidence_as_of
-from linkwise.operators.model import FEATURES, fit_link_model
+from linkwise.operators.model import FEATURES
 from linkwise.operators.topk import collect_bounded
 from linkwise.plans.features import shared_features
 from linkwise.plans.selection import log_loss
-from linkwise.plans.training import CONVERGED_MAX_ITER, ELASTIC_NET, REG_PARAM
-from linkwise.session import materialize, run_concurrently
+from linkwise.plans.training import ELASTIC_NET, REG_PARAM
+from linkwise.session import materialize
 from linkwise.sources.tables import read_table
 
 BACKTEST_FEATURES = (*FEATURES, *AS_OF)
@@ -23,7 +24,7 @@ MOST_YEARS = 1000
 def dated_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled pairs with the ``year`` of their source, text features, and the network's evidence as of that year."""
     papers, labelled = (read_table(spark, tables_dir, t) for t in ("papers", "train_pairs"))
-    feats = materialize(shared_features(papers, labelled), "text-features")
+    feats = materialize(shared_features(papers, labelled, packed=True), "text-features")
     found = evidence_as_of(feats, labelled, papers).where(F.col("label").isin(0, 1))
     return materialize(found.dropna(subset=["year", *BACKTEST_FEATURES]).select("year", "label", *BACKTEST_FEATURES), "dated-features")
 
@@ -41,14 +42,10 @@ def backtest(rows: DataFrame, penalties: tuple[float, ...] = BACKTEST_PENALTIES)
             tested.append((r["year"], before, r["n"], r["positives"]))
         before, positive = before + r["n"], positive + r["positives"]
 
-    def fit(year: int, penalty: float):
-        return fit_link_model(rows.where(F.col("year") < year), feature_cols=BACKTEST_FEATURES, max_iter=CONVERGED_MAX_ITER, reg_param=penalty,
-                              elastic_net=ELASTIC_NET)[0]
-
-    losses = []
-    for year, *_ in tested:
-        models = run_concurrently(*(lambda p=p: fit(year, p) for p in penalties))
-        losses += [F.avg(F.when(F.col("year") == year, log_loss(m))) for m in models]
+    years = [r["year"] for r in counts]
+    fits = [(year, Fit(frozenset(y for y in years if y < year), BACKTEST_FEATURES, p)) for year, *_ in tested for p in penalties]
+    models = fit_link_models(rows, "year", [fit for _, fit in fits], ELASTIC_NET)
+    losses = [F.avg(F.when(F.col("year") == year, log_loss(m))) for (year, _), m in zip(fits, models)]
     # All years and penalties are scored in one pass.
     found = iter(rows.agg(*(loss.alias(f"loss{i}") for i, loss in enumerate(losses))).first()) if losses else iter(())
     out = [(year, p, n_train, n, positives, next(found)) for year, n_train, n, positives in tested for p in penalties]
